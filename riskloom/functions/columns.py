@@ -121,8 +121,8 @@ def serving_credit_age_years(c: str | Column = "earliest_cr_line",
                              fallback: float = presets.SERVING_CREDIT_AGE_FALLBACK) -> Column:
     """Scoring-time credit age: ISO date, else ``Mmm-yyyy``, else ``MM/dd/yyyy``, else the fallback."""
     c = strip(col_of(c))
-    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-    us = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    us = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "MM/dd/yyyy"))
     parsed = F.coalesce(iso, month_year_date(c), us)
     return F.coalesce(years_between(parsed, as_of), F.lit(float(fallback)))
 
