@@ -107,10 +107,13 @@ def label_resolved(df: DataFrame) -> DataFrame:
     return add_label(filter_resolved(df))
 
 
-def drop_null_rows(df: DataFrame) -> DataFrame:
-    """Drop a row with a null (or NaN) in any column."""
+def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop a row with a null (or NaN) in any column (or any column of ``subset``)."""
     cond = None
+    wanted = set(subset) if subset is not None else None
     for field in df.schema.fields:
+        if wanted is not None and field.name not in wanted:
+            continue
         ok = ~is_missing(f"`{field.name}`", field.dataType)
         cond = ok if cond is None else cond & ok
     return df if cond is None else df.where(cond)

@@ -181,11 +181,12 @@ def dummy_columns(df: DataFrame, spec: FeatureSpec) -> list:
     return out
 
 
-def apply_feature_spec(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
+def apply_feature_spec(raw: DataFrame, spec: FeatureSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw loans to the clean training table, as one projection and two filters.
 
     Order of the result: ``id``, kept numerics in table order, ``is_default``, engineered
-    features, dummies. Rows with any null (or NaN) are dropped at the end.
+    features, dummies, then any ``carry`` columns passed through unchanged. Rows with any
+    null (or NaN) among the clean columns are dropped at the end.
     """
     types = _typed(raw)
     df = raw.drop(*spec.dropped)
@@ -204,7 +205,7 @@ def apply_feature_spec(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
     df = df.select(*parsed)
     df = df.select("*", *engineered_columns(df, spec), *dummy_columns(df, spec))
     keep = ["id"] + spec.numeric + ["is_default"] + spec.features()[len(spec.numeric):]
-    return cleaning.drop_null_rows(df.select(*keep))
+    return cleaning.drop_null_rows(df.select(*keep, *carry), subset=keep)
 
 
 def preprocess(raw: DataFrame, as_of: _dt.date = presets.AS_OF) -> tuple[DataFrame, FeatureSpec]:
