@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from riskloom import presets
 from riskloom.functions.columns import is_missing
+from riskloom.operators.quantiles import exact_quantiles
 
 log = logging.getLogger(__name__)
 
@@ -130,3 +131,17 @@ def require_columns(df: DataFrame, required: Sequence[str] = presets.REQUIRED_CO
     if missing and on_missing == "warn":
         log.warning("missing required columns: %s", missing)
     return result
+
+
+def trim_upper_quantile(df: DataFrame, column: str, by: str, q: float = 0.99) -> DataFrame:
+    """Per ``by`` class, drop nulls of ``column`` and values above the class's ``q`` quantile.
+
+    The cuts are exact (interpolated) quantiles; the cut table has one row per class and
+    is broadcast."""
+    cuts = exact_quantiles(df, [column], [q], by=[by])
+    rows = [(k[0], v["q"][q]) for k, v in cuts.items()]
+    key_type = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)[by]
+    cut_df = df.sparkSession.createDataFrame(rows, f"{by} {key_type}, __cut double")
+    return (df.join(F.broadcast(cut_df), by)
+            .where(F.col(column).isNotNull() & (F.col(column) <= F.col("__cut")))
+            .select(*df.columns))

@@ -70,15 +70,11 @@ def schema_profile(df: DataFrame) -> DataFrame:
     per_type: dict[str, int] = {}
     for f in fields:
         per_type[f.dataType.simpleString()] = per_type.get(f.dataType.simpleString(), 0) + 1
-    meta = [(f.name, i + 1, f.dataType.simpleString(), len(fields),
+    n_rows = df.count()
+    meta = [(f.name, i + 1, f.dataType.simpleString(), n_rows, len(fields),
              per_type[f.dataType.simpleString()]) for i, f in enumerate(fields)]
-    schema = T.StructType([
-        T.StructField("column", T.StringType()), T.StructField("position", T.IntegerType()),
-        T.StructField("data_type", T.StringType()), T.StructField("n_columns", T.IntegerType()),
-        T.StructField("type_count", T.IntegerType())])
-    n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    return (df.sparkSession.createDataFrame(meta, schema).crossJoin(n_rows)
-            .select("column", "position", "data_type", "n_rows", "n_columns", "type_count"))
+    return df.sparkSession.createDataFrame(
+        meta, "column string, position int, data_type string, n_rows bigint, n_columns int, type_count int")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -159,20 +159,9 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histogram(clean, list(presets.MONITORED_FEATURES), bins=40)
 
 
-def trim_upper_quantile(df: DataFrame, column: str, by: str, q: float = 0.99) -> DataFrame:
-    """Per ``by`` class, drop nulls of ``column`` and values above the class's ``q`` quantile."""
-    cuts = exact_quantiles(df, [column], [q], by=[by])
-    rows = [(k[0], v["q"][q]) for k, v in cuts.items()]
-    key_type = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)[by]
-    cut_df = df.sparkSession.createDataFrame(rows, f"{by} {key_type}, __cut double")
-    return (df.join(F.broadcast(cut_df), by)
-            .where(F.col(column).isNotNull() & (F.col(column) <= F.col("__cut")))
-            .select(*df.columns))
-
-
 def trim_income_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved loans without missing or top-percentile incomes, per outcome class."""
-    return trim_upper_quantile(resolved_loans(spark, data_dir), "annual_inc", "is_default", 0.99)
+    return cleaning.trim_upper_quantile(resolved_loans(spark, data_dir), "annual_inc", "is_default", 0.99)
 
 
 TRIM_UPPER_QUANTILE_SQL = f"""

@@ -49,3 +49,14 @@ def test_report_round_trip_is_exact(spark, sf_small):
     direct = profiling.validation_report(table(spark, sf_small, "loans")).first().asDict(recursive=True)
     back = P.report_json_roundtrip(spark, sf_small).first().asDict(recursive=True)
     assert back == direct
+
+
+def test_policy_texts_and_bundle(spark, tmp_path):
+    # Made-up policy texts for the test.
+    (tmp_path / "a_policy.txt").write_text("  First rule.\n")
+    (tmp_path / "b_policy.txt").write_text("\nSecond rule.\n\n")
+    docs = {r["name"]: r["text"] for r in files.read_policy_texts(spark, str(tmp_path)).collect()}
+    assert docs == {"a_policy.txt": "First rule.", "b_policy.txt": "Second rule."}
+    bundle = spark.createDataFrame([("FILE: a.txt\n rule one \nFILE: b.txt\nrule two\n",)], "value string")
+    got = [(r["name"], r["text"]) for r in files.split_policy_bundle(bundle).collect()]
+    assert got == [("a.txt", "rule one"), ("b.txt", "rule two")]
