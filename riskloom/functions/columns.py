@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from riskloom import presets
 
 # White space as Python's str.strip sees it, including the non-breaking space.
-_WS = r"[\s\u00a0\u2000-\u200b\u3000\ufeff]"
+WHITESPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+              "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
@@ -24,8 +25,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, newlines, NBSP)."""
-    return F.regexp_replace(col_of(c), f"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing white space (spaces, tabs, newlines, NBSP).
+
+    ``btrim`` over a character set: a plain scan from both ends, much cheaper per row than
+    a regular expression."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def nan_to_null(c: str | Column) -> Column:
@@ -46,7 +50,7 @@ def parse_percent(c: str | Column, data_type: T.DataType | None = None) -> Colum
     """
     if data_type is not None and isinstance(data_type, T.NumericType):
         return nan_to_null(col_of(c).cast(T.DoubleType()))
-    return to_double(strip(F.regexp_replace(strip(c), "%", "")))
+    return to_double(strip(F.replace(strip(c), F.lit("%"), F.lit(""))))
 
 
 def normalize_term(c: str | Column) -> Column:

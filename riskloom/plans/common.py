@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import presets
 from riskloom.operators import features
-from riskloom.session import table_exists, work_path
+from riskloom.session import spread, table_exists, work_path
 from riskloom.sources.tables import read_table
 
 
@@ -35,7 +35,8 @@ def build_clean_loans(spark: SparkSession, data_dir: str,
     re-running the cleaning plan, and a lost executor costs one file split, not the plan.
     """
     raw = read_table(spark, data_dir, "loans")
-    clean, spec = features.preprocess(raw, as_of)
+    spec = features.fit_feature_spec(raw, as_of)
+    clean = features.apply_feature_spec(spread(raw), spec)
     table_path, spec_path = clean_paths(spark, data_dir, as_of)
     clean.write.mode("overwrite").parquet(table_path)
     spec.save(spark, spec_path)

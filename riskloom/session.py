@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution (skew splits, partition
 # coalescing) and Arrow for the few Python stages.
@@ -66,3 +66,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table about to be written at least the cluster's default parallelism.
+
+    A table derived from a few small files would otherwise be written as one file, and
+    every later job on it (training passes, quantile passes) would run in one task. Large
+    tables already have more partitions and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    # Counting input files is planning only; asking a plan for its partitions would run it.
+    return df if len(df.inputFiles()) >= target else df.repartition(target)
