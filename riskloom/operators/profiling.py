@@ -186,33 +186,33 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFram
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows, in one aggregate.
+    """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    Built from ``covar_samp`` and ``stddev_samp`` over rows where both sides are non-null;
-    null with fewer than two such rows or a constant side (ANSI-safe: no division by zero).
+    Each row is unpivoted into its (x, y) value pairs (x <= y in column order), rows where
+    either side is null are dropped per pair, and one small aggregate per pair gives
+    ``count``, ``covar_samp`` and both ``stddev_samp`` (a partial aggregate with one group
+    per pair per task). Null with fewer than two rows or a constant side; ANSI-safe.
     """
     cols = list(columns)
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-            aggs += [F.count(xv).alias(f"{i}|{y}|n"), F.covar_samp(xv, yv).alias(f"{i}|{y}|c"),
-                     F.stddev_samp(xv).alias(f"{i}|{y}|sx"), F.stddev_samp(yv).alias(f"{i}|{y}|sy")]
-    row = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
-                      for c in cols]).agg(*aggs)
-    pairs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            n, c = F.col(f"`{i}|{y}|n`"), F.col(f"`{i}|{y}|c`")
-            sx, sy = F.col(f"`{i}|{y}|sx`"), F.col(f"`{i}|{y}|sy`")
-            corr = F.when((n >= 2) & (sx > 0) & (sy > 0), F.try_divide(c, sx * sy))
-            pairs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), n.alias("n"),
-                                  corr.alias("corr")))
-            if x != y:
-                pairs.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), n.alias("n"),
-                                      corr.alias("corr")))
-    return row.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    vals = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
+                       for c in cols])
+    pairs = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).alias("a"), F.col(y).alias("b"))
+             for i, x in enumerate(cols) for y in cols[i:]]
+    long = (vals.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+            .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    stats = long.groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("c"),
+        F.stddev_samp("a").alias("sx"), F.stddev_samp("b").alias("sy"))
+    corr = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+                  F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
+    upper = stats.select("x", "y", "n", corr.alias("corr"))
+    mirrored = upper.where(F.col("x") != F.col("y")).select(
+        F.col("y").alias("x"), F.col("x").alias("y"), "n", "corr")
+    # Pairs never seen together still get a row (n = 0, corr null).
+    grid = df.sparkSession.createDataFrame([(x, y) for x in cols for y in cols], "x string, y string")
+    both = upper.unionByName(mirrored)
+    return (grid.join(F.broadcast(both), ["x", "y"], "left")
+            .select("x", "y", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "corr"))
 
 
 def target_correlation(df: DataFrame, columns: Sequence[str], label: str = "is_default",
