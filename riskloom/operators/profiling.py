@@ -97,22 +97,18 @@ def numeric_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
 def summary_stats(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict:
     """Count, mean, sample std, min, max and exact quantiles of numeric columns (NaN as null).
 
-    One aggregate for the moments, plus the quantile refinement passes.
+    All from the quantile search: its first pass over the unpivoted values already groups
+    by column, so the moments come with it and no separate wide aggregate is needed.
     """
     if not columns:
         return {}
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std")]
-    moments = df.agg(*aggs).first()
     quant = exact_quantiles(df, columns, probs)
     out = {}
     for c in columns:
-        q = quant.get((c,), {"min": None, "max": None, "q": {p: None for p in probs}})
-        out[c] = {"count": moments[f"{c}__n"], "mean": moments[f"{c}__mean"],
-                  "std": moments[f"{c}__std"], "min": q["min"], "max": q["max"], "q": q["q"]}
+        q = quant.get((c,), {"n": 0, "mean": None, "std": None, "min": None, "max": None,
+                             "q": {p: None for p in probs}})
+        out[c] = {"count": q["n"], "mean": q["mean"], "std": q["std"], "min": q["min"],
+                  "max": q["max"], "q": q["q"]}
     return out
 
 

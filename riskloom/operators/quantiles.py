@@ -137,14 +137,17 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     window_rows: int = DEFAULT_WINDOW_ROWS) -> dict[tuple, dict]:
     """Linearly interpolated quantiles of ``columns`` over non-null, non-NaN values.
 
-    Returns ``{(group..., column): {"n", "min", "max", "q": {p: value}}}``; a key with no
-    values has ``n`` = 0 and null quantiles. Only these statistics reach the driver.
+    Returns ``{(group..., column): {"n", "min", "max", "mean", "std", "q": {p: value}}}``
+    (``std`` is the sample standard deviation); keys with no values are absent. Only these
+    statistics reach the driver.
     """
     values = long_values(df, columns, by)
     stats = (values.groupBy(*by, "column")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
+                  F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
              .collect())
     counts = {tuple(r[k] for k in [*by, "column"]): (r["n"], r["mn"], r["mx"]) for r in stats}
+    moments = {tuple(r[k] for k in [*by, "column"]): (r["mean"], r["std"]) for r in stats}
     requests: dict[tuple, set[int]] = {}
     plan: dict[tuple, dict] = {}
     for key, (n, _, _) in counts.items():
@@ -164,7 +167,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             a = stats_by_rank[key][k0]
             b = stats_by_rank[key].get(k0 + 1, a)
             q[p] = a + (b - a) * frac if frac > 0 else a
-        out[key] = {"n": n, "min": mn, "max": mx, "q": q}
+        out[key] = {"n": n, "min": mn, "max": mx, "mean": moments[key][0], "std": moments[key][1], "q": q}
     return out
 
 
