@@ -270,3 +270,60 @@ SELECT (SELECT COUNT(*) FROM loans) AS n_rows,
        (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM loans)) AS n_distinct,
        (SELECT COUNT(*) FROM loans) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM loans)) AS n_duplicates
 """
+
+
+def _histogram_sql() -> str:
+    from riskloom.plans.cleaning import PREPROCESS_LOANS_SQL
+
+    longs = " UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM c"
+                               for f in presets.MONITORED_FEATURES)
+    return f"""
+WITH c AS ({PREPROCESS_LOANS_SQL}),
+l AS (SELECT * FROM ({longs}) WHERE v IS NOT NULL AND NOT isnan(v)),
+e AS (SELECT feature,
+             CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi,
+             avg(v) AS mean
+      FROM l GROUP BY feature),
+b AS (SELECT l.feature, least(CAST(floor((v - lo) / ((hi - lo) / 40)) AS INTEGER) + 1, 40) AS bin
+      FROM l JOIN e USING (feature)),
+k AS (SELECT feature, bin, COUNT(*) AS n FROM b GROUP BY feature, bin),
+g AS (SELECT feature, lo, hi, mean, unnest(range(1, 41)) AS bin FROM e)
+SELECT g.feature, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / 40) AS lower,
+       CASE WHEN g.bin = 40 THEN hi ELSE lo + g.bin * ((hi - lo) / 40) END AS upper,
+       CAST(coalesce(k.n, 0) AS BIGINT) AS count, mean
+FROM g LEFT JOIN k ON g.feature = k.feature AND g.bin = k.bin
+"""
+
+
+FEATURE_HISTOGRAMS_SQL = _histogram_sql()
+
+
+def _class_density_sql() -> str:
+    cols = {f: _EXPLORE_SQL_COLS.get(f, f) for f in presets.EXPLORATION_FEATURES}
+    longs = " UNION ALL ".join(f"SELECT '{f}' AS feature, is_default, CAST({c} AS DOUBLE) AS v FROM n"
+                               for f, c in cols.items())
+    return f"""
+WITH n AS ({_numeric_loans_sql()}),
+l AS (SELECT * FROM ({longs}) WHERE v IS NOT NULL AND NOT isnan(v)),
+q AS (SELECT feature, is_default, quantile_cont(v, 0.99) AS cut FROM l GROUP BY ALL),
+k AS (SELECT l.* FROM l JOIN q USING (feature, is_default) WHERE v <= cut),
+e AS (SELECT feature, is_default, COUNT(*) AS n,
+             CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+      FROM k GROUP BY ALL),
+b AS (SELECT k.feature, k.is_default,
+             least(CAST(floor((v - lo) / ((hi - lo) / 40)) AS INTEGER) + 1, 40) AS bin
+      FROM k JOIN e USING (feature, is_default)),
+c AS (SELECT feature, is_default, bin, COUNT(*) AS cnt FROM b GROUP BY ALL),
+g AS (SELECT feature, is_default, n, lo, hi, unnest(range(1, 41)) AS bin FROM e),
+r AS (SELECT g.feature, g.is_default, CAST(g.bin AS INTEGER) AS bin,
+             lo + (g.bin - 1) * ((hi - lo) / 40) AS lower,
+             CASE WHEN g.bin = 40 THEN hi ELSE lo + g.bin * ((hi - lo) / 40) END AS upper,
+             CAST(coalesce(c.cnt, 0) AS BIGINT) AS count, n
+      FROM g LEFT JOIN c ON g.feature = c.feature AND g.is_default = c.is_default AND g.bin = c.bin)
+SELECT feature, is_default, bin, lower, upper, count, count / (n * (upper - lower)) AS density FROM r
+"""
+
+
+CLASS_DENSITY_SQL = _class_density_sql()

@@ -19,6 +19,7 @@ CASES = [
     (X.numeric_summary, X.NUMERIC_SUMMARY_SQL, ["column"]),
     (X.duplicate_count, X.DUPLICATE_COUNT_SQL, None),
     (X.trim_income_outliers, X.TRIM_UPPER_QUANTILE_SQL, None),
+    (X.class_density, X.CLASS_DENSITY_SQL, ["feature", "is_default", "bin"]),
 ]
 
 
@@ -34,3 +35,9 @@ def test_matches_sql(spark, request, which, job, sql, keys):
 def test_grade_table_is_ordered(spark, sf_small):
     grades = [r["grade"] for r in X.default_rate_by_grade(spark, sf_small).collect()]
     assert grades == sorted(grades)
+
+
+def test_feature_histograms_match_sql(spark, sf_mid):
+    actual = X.feature_histograms(spark, sf_mid).toPandas()
+    expected = run_sql(sf_mid, X.FEATURE_HISTOGRAMS_SQL)
+    assert_frames_match(actual, expected, ["feature", "bin"], tol=1e-9)

@@ -114,3 +114,22 @@ def test_training_serving_parity(spark, sf_small):
     rows = {r["feature"]: r for r in P.training_serving_parity(spark, sf_small).collect()}
     assert set(rows) == set(presets.ENGINEERED_FEATURES)
     assert all(r["rows_compared"] > 0 and r["rows_differing"] == 0 for r in rows.values())
+
+
+def test_policy_lookup_rules(spark):
+    from riskloom.operators import policy
+
+    # Made-up keyword map and policy texts for the test.
+    keywords = spark.createDataFrame([("dti", "debt_policy.txt"), ("grade", "grade_policy.txt"),
+                                      ("home_ownership", "collateral_policy.txt")], "keyword string, doc_name string")
+    docs = spark.createDataFrame([("debt_policy.txt", "  Debt rule.\n"), ("grade_policy.txt", "Grade rule."),
+                                  ("general_lending_policy.txt", "General rule.")], "name string, text string")
+    rows = spark.createDataFrame([(["dti", "Grade_E", "dti"],), (["loan_amnt"],), (["home_ownership"],)],
+                                 "factors array<string>")
+    names, text = policy.policy_lookup(F.col("factors"), keywords, docs)
+    out = rows.select(names.alias("n"), text.alias("t")).collect()
+    assert out[0]["n"] == ["debt_policy.txt", "grade_policy.txt"]
+    assert out[0]["t"] == "--- debt_policy.txt ---\nDebt rule.\n\n--- grade_policy.txt ---\nGrade rule."
+    assert out[1]["n"] == ["general_lending_policy.txt"] and out[1]["t"].endswith("General rule.")
+    assert out[2]["t"] == ("--- collateral_policy.txt ---\n"
+                           "[Policy document not available. Apply standard lending guidelines.]")
