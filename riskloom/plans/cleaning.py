@@ -14,7 +14,7 @@ from riskloom import presets
 from riskloom.functions import columns as C
 from riskloom.operators import cleaning, features
 from riskloom.plans.common import build_clean_loans, clean_loans, table
-from riskloom.plans.exploration import DEFAULT_SQL, RESOLVED_SQL
+from riskloom.plans.loan_sql import DEFAULT_SQL, RESOLVED_SQL
 from riskloom.sources.tables import LOANS_SCHEMA
 
 ALL_LOAN_COLUMNS = ", ".join(f'"{f.name}"' for f in LOANS_SCHEMA.fields)

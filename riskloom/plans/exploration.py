@@ -14,9 +14,8 @@ from riskloom.functions import columns as C
 from riskloom.operators import cleaning, profiling
 from riskloom.operators.quantiles import approx_quantiles, exact_quantiles, long_values
 from riskloom.plans.common import clean_loans, table
+from riskloom.plans.loan_sql import DEFAULT_SQL, RESOLVED_SQL
 
-RESOLVED_SQL = "loan_status IN ('Fully Paid', 'Charged Off', 'Default')"
-DEFAULT_SQL = "CASE WHEN loan_status IN ('Charged Off', 'Default') THEN 1 ELSE 0 END"
 
 
 def resolved_loans(spark: SparkSession, data_dir: str) -> DataFrame:
