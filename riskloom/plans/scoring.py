@@ -13,13 +13,14 @@ from riskloom import presets
 from riskloom.functions import columns as C
 from riskloom.operators import cleaning, policy, scoring
 from riskloom.plans.common import clean_loans, table
-from riskloom.session import work_path
+from riskloom.session import spread, work_path
 
 KEEP = ("request_id", "received_at")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "score_requests")
+    """The request table, spread over the cores when it arrives as a few files."""
+    return spread(table(spark, data_dir, "score_requests"))
 
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
