@@ -13,7 +13,7 @@ with a few endings is known with others. Only features that stand out in toxic t
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm.common import as_bytes, binary_values, free_name, read_corpus_table
+from riskloom.llm.common import as_bytes, binary_values, cut_lineage, free_name, read_corpus_table
 
 # The classifier is fitted on at most this many toxic and this many unlabelled documents, drawn
 # by a hash of their ids; it then scores every document.
@@ -80,41 +80,66 @@ class Classifier:
         return run(as_bytes(text))
 
 
-def _standing_out(toxic: list[np.ndarray], unlabelled: list[np.ndarray], least: int = 3) -> np.ndarray:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature of a batch, how many toxic and how many drawn texts hold it."""
+    for batch in batches:
+        held = [np.frombuffer(f, "<u4") for f in batch["features"].to_pylist()]
+        if held:
+            kinds, which = np.unique(np.concatenate(held), return_inverse=True)
+            sizes = [len(h) for h in held]
+            counts = [np.bincount(which, np.repeat(batch[c].to_numpy(zero_copy_only=False), sizes), len(kinds))
+                      for c in ("toxic", "drawn")]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (kinds, *counts)],
+                                             names=["feature", "toxic", "drawn"])
+
+
+def standing_out(sample: DataFrame, toxic: int, drawn: int, least: int = 3) -> np.ndarray:
     """Features that are much more common in toxic texts than chance would have it.
 
     They are in at least ``least`` toxic texts, three times as many as their share of unlabelled
     texts foretells and more than six standard deviations above that number.
     """
-    kinds, seen = np.unique(np.concatenate(toxic), return_counts=True)
-    others, common = np.unique(np.concatenate([*unlabelled, kinds]), return_counts=True)
-    expected = len(toxic) * common[np.searchsorted(others, kinds)] / (len(unlabelled) + 1)
-    return kinds[(seen >= least) & (seen > 3 * expected) & (seen - expected > 6 * np.sqrt(expected))]
+    counts = sample.mapInArrow(_count, "feature long, toxic long, drawn long").groupBy("feature").agg(
+        F.sum("toxic").alias("seen"), (F.lit(toxic / (drawn + 1)) * (F.sum("drawn") + 1)).alias("expected"))
+    kept = counts.where(F.col("seen") >= least).where(
+        "seen > 3 * expected AND seen - expected > 6 * sqrt(expected)").select("feature")
+    return np.sort(np.array([r[0] for r in kept.collect()], "<u4"))
+
+
+def _only(kept: np.ndarray):
+    """Places in ``kept`` of the kept features of each text."""
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def places(features: pa.Array) -> pa.Array:
+        found = []
+        for data in features.to_pylist():
+            _, at, _ = np.intersect1d(kept, np.frombuffer(data, "<u4"), assume_unique=True, return_indices=True)
+            found.append(at.astype(np.int32))
+        return pa.array(found, pa.list_(pa.int32()))
 
+    return places
 
-def _matrix(docs: list[np.ndarray], kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Row and column numbers of the ones in a sparse matrix of texts by kept features."""
+
+def _matrix(docs: list[list[int]]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Row and column numbers of the ones in a sparse matrix of texts by features."""
     rows = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    held = np.concatenate(docs)
-    found = np.isin(held, kept)
-    return rows[found], np.searchsorted(kept, held[found]), len(docs)
+    return rows, np.array([f for d in docs for f in d], np.int64), len(docs)
 
 
-def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400,
-                rate: float = 0.05) -> Classifier:
-    """Fit on the feature hashes of toxic and of unlabelled texts.
+def fit_weights(toxic: list[list[int]], unlabelled: list[list[int]], n_features: int, prior: float,
+                steps: int = 400, rate: float = 0.05) -> np.ndarray:
+    """Weights of the features, and the bias last, from the feature numbers that each text holds.
 
     The risk of a model f is prior * E_toxic[loss(f)] + max(0, E_unlabelled[loss(-f)] - prior *
     E_toxic[loss(-f)]), with the logistic loss. While the second term is negative its gradient is
     followed upwards alone. Weights are held back the more, the fewer toxic texts there are.
     """
+    w = np.zeros(n_features + 1)
+    w[-1] = np.log(prior / (1 - prior))
     if not toxic or not unlabelled:
-        return Classifier({}, float(np.log(prior / (1 - prior))))
-    kept = _standing_out(toxic, unlabelled)
-    held = [_matrix(docs, kept) for docs in (toxic, unlabelled)]
+        return w
+    held = [_matrix(docs) for docs in (toxic, unlabelled)]
     decay = 0.5 / len(toxic)
-    w = np.zeros(len(kept) + 1)
-    w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
 
     def output(part) -> np.ndarray:
@@ -123,7 +148,7 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
 
     def gradient(part, slope: np.ndarray) -> np.ndarray:
         rows, columns, n = part
-        return np.append(np.bincount(columns, slope[rows], len(kept)), slope.sum()) / n
+        return np.append(np.bincount(columns, slope[rows], n_features), slope.sum()) / n
 
     for step in range(1, steps + 1):
         p, u = (1 / (1 + np.exp(-output(part))) for part in held)
@@ -133,7 +158,7 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
         g[:-1] += decay * w[:-1]
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Classifier(dict(zip(kept.tolist(), w.tolist())), float(w[-1]))
+    return w
 
 
 def in_training_part(doc_id: Column) -> Column:
@@ -161,15 +186,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
         F.max("toxic").alias("toxic"), (F.count_if(~F.col("toxic")) > 0).alias("drawn"))
     # At most MAX_TOXIC + MAX_UNLABELLED ids, so they can be sent to every task.
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    toxic, unlabelled = [], []
-    for row in texts.select("toxic", "drawn", _features(as_bytes(F.col("text"))).alias("f")).orderBy(
-            "doc_id").toLocalIterator():
-        held = np.frombuffer(row["f"], "<u4")
-        if row["toxic"]:
-            toxic.append(held)
-        if row["drawn"]:
-            unlabelled.append(held)
-    return fit_weights(toxic, unlabelled, prior)
+    sample = cut_lineage(texts.select("toxic", "drawn", _features(as_bytes(F.col("text"))).alias("features")))
+    kept = standing_out(sample, *(n or 0 for n in sample.agg(F.count_if("toxic"), F.count_if("drawn")).first()))
+    # What reaches the driver: the kept features, and their places in the sampled texts.
+    rows = sample.select("toxic", "drawn", _only(kept)("features").alias("held")).orderBy("toxic", "drawn", "held").collect()
+    w = fit_weights([r["held"] for r in rows if r["toxic"]], [r["held"] for r in rows if r["drawn"]], len(kept), prior)
+    return Classifier(dict(zip(kept.tolist(), w.tolist())), float(w[-1]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -47,11 +47,11 @@ def test_held_out_documents(spark):
 
 def test_unlabelled_texts_that_hide_toxic_ones():
     """With the prior's correction, toxic texts among the unlabelled keep their high score."""
-    toxic = [np.array([1, 10 + i % 50], np.uint32) for i in range(200)]
-    hidden = [np.array([1, 10 + i % 50], np.uint32) for i in range(300)]
-    harmless = [np.array([10 + i % 50], np.uint32) for i in range(700)]
-    model = toxicity.fit_weights(toxic, hidden + harmless, prior=0.3)
-    assert model.bias + model.weights[1] > 0 > model.bias
+    toxic = [[0, 1 + i % 50] for i in range(200)]
+    hidden = [[0, 1 + i % 50] for i in range(300)]
+    harmless = [[1 + i % 50] for i in range(700)]
+    weights = toxicity.fit_weights(toxic, hidden + harmless, 51, prior=0.3)
+    assert weights[-1] + weights[0] > 0 > weights[-1]
 
 
 def test_odd_rows(spark):
