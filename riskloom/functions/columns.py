@@ -39,8 +39,9 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def to_double(c: str | Column) -> Column:
-    """Text to double; unparsable text and NaN give null."""
-    return nan_to_null(col_of(c).try_cast(T.DoubleType()))
+    """Decimal text to double; anything else (``12d``, hexadecimal, ``NaN``) gives null."""
+    decimal = col_of(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(decimal, col_of(c).try_cast(T.DoubleType()))
 
 
 def parse_percent(c: str | Column, data_type: T.DataType | None = None) -> Column:

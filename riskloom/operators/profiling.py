@@ -157,7 +157,10 @@ def binned_counts(values: DataFrame, edges: DataFrame, keys: Sequence[str], bins
                      F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
                      F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    b = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
+    near = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
+    # The division can miss by one bin next to an edge; the returned edges decide.
+    b = (F.when(F.col("v") < F.col("lo") + (near - 1) * width, near - 1)
+         .when((near < bins) & (F.col("v") >= F.col("lo") + near * width), near + 1).otherwise(near))
     counted = (values.join(F.broadcast(e), list(keys))
                .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
                .groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))

@@ -20,12 +20,15 @@ in NumPy and Spark's ``percentile``.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The largest finite double.
+_LARGEST = sys.float_info.max
 DEFAULT_BUCKETS = 1024
 DEFAULT_WINDOW_ROWS = 200_000
 
@@ -104,8 +107,10 @@ def exact_order_statistics(values: DataFrame, by: Sequence[str],
         big = {bid for bid in brackets.values() if bid not in small}
         if not big:
             continue
-        width = (F.col("_hi") - F.col("_lo")) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.col("_lo")) / width), F.lit(buckets - 1))
+        # Infinite ends would make the width infinite and the bracket would never shrink.
+        lo, hi = F.greatest("_lo", F.lit(-_LARGEST)), F.least("_hi", F.lit(_LARGEST))
+        width = hi / buckets - lo / buckets
+        bucket = F.greatest(F.least(F.floor((F.col("v") - lo) / width), F.lit(buckets - 1)), F.lit(-1))
         hist = (joined.where(F.col("_bid").isin(sorted(big)))
                 .groupBy("_bid", bucket.alias("_b"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))

@@ -29,7 +29,9 @@ def parse_requests(df: DataFrame, payload: str = "payload", keep: Sequence[str]
     ``error`` is set and every field is null.
     """
     p = F.col(payload)
-    top_keys = F.json_object_keys(p)
+    # As the only element of a list, a payload with text after its object does not parse.
+    alone = F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>")) == 1
+    top_keys = F.when(alone & C.strip(p).endswith("}"), F.json_object_keys(p))
     has_data = F.array_contains(top_keys, "data")
     inner = F.when(has_data, F.get_json_object(p, "$.data")).otherwise(p)
     inner_ok = F.json_object_keys(inner).isNotNull()

@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import presets
 from riskloom.operators import features
-from riskloom.session import spread, table_exists, work_path
-from riskloom.sources.tables import read_table
+from riskloom.session import files_fingerprint, spread, table_exists, work_path
+from riskloom.sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _clean_key(data_dir: str, as_of: _dt.date) -> str:
-    return hashlib.sha1(f"{data_dir.rstrip('/')}|{as_of.isoformat()}".encode()).hexdigest()[:16]
+def loans_key(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_OF) -> str:
+    """Names what is derived from the loans table as it is now; new files give a new name."""
+    files = files_fingerprint(spark, table_path(data_dir, "loans"))
+    return hashlib.sha1(f"{data_dir.rstrip('/')}|{as_of.isoformat()}|{files}".encode()).hexdigest()[:16]
 
 
 def clean_paths(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_OF) -> tuple[str, str]:
     """Where the clean table and its spec live in the working area."""
-    base = work_path(spark, "clean", _clean_key(data_dir, as_of))
+    base = work_path(spark, "clean", loans_key(spark, data_dir, as_of))
     return base + "/table", base + "/spec"
 
 

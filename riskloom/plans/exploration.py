@@ -16,6 +16,9 @@ from riskloom.operators.quantiles import approx_quantiles, exact_quantiles, long
 from riskloom.plans.common import clean_loans, table
 from riskloom.plans.loan_sql import DEFAULT_SQL, RESOLVED_SQL
 
+# The bin whose edges, lo + i * (hi - lo) / 40, hold the value v; the last one is closed.
+BIN_SQL = """(SELECT least(count(*), 40) FROM range(40) AS e(i) WHERE v >= lo + e.i * ((hi - lo) / 40))"""
+
 
 
 def resolved_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +287,7 @@ e AS (SELECT feature,
              CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi,
              avg(v) AS mean
       FROM l GROUP BY feature),
-b AS (SELECT l.feature, least(CAST(floor((v - lo) / ((hi - lo) / 40)) AS INTEGER) + 1, 40) AS bin
+b AS (SELECT l.feature, {BIN_SQL} AS bin
       FROM l JOIN e USING (feature)),
 k AS (SELECT feature, bin, COUNT(*) AS n FROM b GROUP BY feature, bin),
 g AS (SELECT feature, lo, hi, mean, unnest(range(1, 41)) AS bin FROM e)
@@ -312,7 +315,7 @@ e AS (SELECT feature, is_default, COUNT(*) AS n,
              CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
       FROM k GROUP BY ALL),
 b AS (SELECT k.feature, k.is_default,
-             least(CAST(floor((v - lo) / ((hi - lo) / 40)) AS INTEGER) + 1, 40) AS bin
+             {BIN_SQL} AS bin
       FROM k JOIN e USING (feature, is_default)),
 c AS (SELECT feature, is_default, bin, COUNT(*) AS cnt FROM b GROUP BY ALL),
 g AS (SELECT feature, is_default, n, lo, hi, unnest(range(1, 41)) AS bin FROM e),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC time, adaptive execution (skew splits, partition
 # coalescing) and Arrow for the few Python stages.
@@ -58,23 +59,23 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table exists at ``path``."""
-    from pyspark.errors import AnalysisException
+    """Whether a table was written to ``path`` to its end (its success marker is there)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a table's files do (names, sizes or times); reads no content."""
+    files = spark.read.format("binaryFile").load(path)
+    row = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{row['n']}-{row['h']}"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a table about to be written at least the cluster's default parallelism.
+    """Deal a scanned table that has fewer splits than the cluster has cores over all cores.
 
-    A table derived from a few small files would otherwise be written as one file, and
-    every later job on it (training passes, quantile passes) would run in one task. Large
-    tables already have more partitions and are left as they are.
+    Only a table of a few splits is ever shuffled; a larger one keeps the splits of its scan.
+    ``df`` must be a scan with row-wise steps, whose splits are known without running it.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    # Counting input files is planning only; asking a plan for its partitions would run it.
-    return df if len(df.inputFiles()) >= target else df.repartition(target)
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)

@@ -88,11 +88,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the lending tables from ``data_dir`` with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    """Read one of the lending tables from ``data_dir`` under its declared types.
+
+    Declared columns that the files lack stay absent, so that later checks see them missing.
+    """
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return found
+    present = set(found.columns)
+    declared = T.StructType([f for f in SCHEMAS[name].fields if f.name in present])
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
