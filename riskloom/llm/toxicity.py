@@ -189,8 +189,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
     sample = cut_lineage(texts.select("toxic", "drawn", _features(as_bytes(F.col("text"))).alias("features")))
     kept = standing_out(sample, *(n or 0 for n in sample.agg(F.count_if("toxic"), F.count_if("drawn")).first()))
     # What reaches the driver: the kept features, and their places in the sampled texts.
-    rows = sample.select("toxic", "drawn", _only(kept)("features").alias("held")).orderBy("toxic", "drawn", "held").collect()
-    w = fit_weights([r["held"] for r in rows if r["toxic"]], [r["held"] for r in rows if r["drawn"]], len(kept), prior)
+    rows = sample.select("toxic", "drawn", _only(kept)("features").alias("held")).collect()
+    confirmed_texts, drawn_texts = (sorted(r["held"] for r in rows if r[part]) for part in ("toxic", "drawn"))
+    w = fit_weights(confirmed_texts, drawn_texts, len(kept), prior)
     return Classifier(dict(zip(kept.tolist(), w.tolist())), float(w[-1]))
 
 
