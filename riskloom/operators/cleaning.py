@@ -145,3 +145,15 @@ def trim_upper_quantile(df: DataFrame, column: str, by: str, q: float = 0.99) ->
     return (df.join(F.broadcast(cut_df), by)
             .where(F.col(column).isNotNull() & (F.col(column) <= F.col("__cut")))
             .select(*df.columns))
+
+
+def merge_records(df: DataFrame, key: str, is_open: Column, count_column: str = "n_records") -> DataFrame:
+    """One whole record for each ``key``, with the number of records it had.
+
+    A record for which ``is_open`` is false goes before one that may still change. The choice is an
+    aggregate that combines before the shuffle, so a key with very many records is no burden.
+    """
+    record = F.struct(*(F.col(f"`{c}`") for c in df.columns))
+    merged = df.groupBy(F.col(key).alias("__key")).agg(
+        F.max_by(record, F.when(is_open, 0).otherwise(1)).alias("__r"), F.count("*").alias(count_column))
+    return merged.select("__r.*", count_column)

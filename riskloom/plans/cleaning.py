@@ -208,6 +208,12 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "position int, column string, present boolean")
 
 
+def merge_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record for each loan id: a final status wins over one of a loan still open."""
+    return cleaning.merge_records(table(spark, data_dir, "loans"), "id",
+                                  F.col("loan_status").isin(*presets.OPEN_STATUSES))
+
+
 def preprocess_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw loans to the all-numeric training table; writes the table and its feature spec."""
     clean, _ = build_clean_loans(spark, data_dir, presets.AS_OF)

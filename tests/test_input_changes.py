@@ -69,3 +69,17 @@ def test_histogram_counts_match_their_edges(spark):
     for r in histogram(df, ["x"]).orderBy("bin").collect():
         assert r["count"] == sum(r.lower <= v and (v < r.upper or r.bin == 40) for v in values)
     assert histogram(df, ["x"]).agg(F.sum("count")).first()[0] == 101
+
+
+def test_merged_exports_keep_one_whole_record(spark, sf_small):
+    loans = spark.read.parquet(f"{sf_small}/loans.parquet")
+    rows = {}
+    for r in loans.collect():
+        rows.setdefault(r["id"], []).append(r)
+    merged = cleaning.merge_loan_exports(spark, sf_small).collect()
+    assert len(merged) == len(rows)
+    open_statuses = {"Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)"}
+    for r in merged:
+        same = rows[r["id"]]
+        assert r["n_records"] == len(same) and tuple(r)[:-1] in {tuple(s) for s in same}
+        assert r["loan_status"] not in open_statuses or all(s["loan_status"] in open_statuses for s in same)
