@@ -59,7 +59,7 @@ def upsert_stream(aggregated: DataFrame, out: str, checkpoint: str) -> None:
 
 def latest_values(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Each key's row from the latest batch that updated it."""
-    if not table_exists(spark, out):
+    if not table_exists(spark, f"{out}/batch=0"):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(out)
     values = [c for c in schema.fieldNames() if c not in keys]
