@@ -24,12 +24,22 @@ from riskloom import presets
 SCORES_PER_BUCKET = 200_000
 
 
+def _rows(condition: Column, weight: str | None) -> Column:
+    """How many rows meet ``condition``; a row stands for ``weight`` rows where that is given."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
 def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
-            scores_per_bucket: int = SCORES_PER_BUCKET) -> DataFrame:
-    """Exact ROC AUC per group: (by..., n, n_pos, auc); auc is null when a class is empty."""
+            scores_per_bucket: int = SCORES_PER_BUCKET, weight: str | None = None) -> DataFrame:
+    """Exact ROC AUC per group: (by..., n, n_pos, auc); auc is null when a class is empty.
+
+    ``weight`` names a column that says how many equal rows each row stands for.
+    """
     by = list(by)
     counts = (df.groupBy(*by, F.col(score).alias("_s"))
-              .agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")))
+              .agg(_rows(F.col(label) == 1, weight).alias("_pos"), _rows(F.col(label) == 0, weight).alias("_neg")))
     n_distinct = counts.count()
     buckets = max(1, math.ceil(n_distinct / scores_per_bucket))
     if buckets > 1:
@@ -62,12 +72,12 @@ def predicted(score: str | Column, threshold: float = presets.CLASSIFICATION_THR
     return F.when(s >= threshold, F.lit(1)).otherwise(F.lit(0))
 
 
-def confusion(df: DataFrame, actual: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., tp, fp, tn, fn) as one partial aggregate."""
+def confusion(df: DataFrame, actual: str, pred: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """(by..., tp, fp, tn, fn) as one partial aggregate; ``weight`` as in ``roc_auc``."""
     a, p = F.col(actual), F.col(pred)
     return df.groupBy(*by).agg(
-        F.count_if((a == 1) & (p == 1)).alias("tp"), F.count_if((a == 0) & (p == 1)).alias("fp"),
-        F.count_if((a == 0) & (p == 0)).alias("tn"), F.count_if((a == 1) & (p == 0)).alias("fn"))
+        _rows((a == 1) & (p == 1), weight).alias("tp"), _rows((a == 0) & (p == 1), weight).alias("fp"),
+        _rows((a == 0) & (p == 0), weight).alias("tn"), _rows((a == 1) & (p == 0), weight).alias("fn"))
 
 
 def _safe(num: Column, den: Column) -> Column:

@@ -1,9 +1,4 @@
-"""Lending-policy bands, verification checks and policy-text lookup.
-
-The keyword map and the document corpus are small, fixed policy tables. They are
-size-checked and collected once, then applied as literal arrays and maps inside a single
-projection, so attaching policy text to millions of scored rows needs no join or shuffle.
-"""
+"""Lending-policy bands, verification checks and policy-text lookup."""
 
 from __future__ import annotations
 
@@ -13,9 +8,6 @@ from pyspark.sql import functions as F
 from riskloom import presets
 from riskloom.functions import columns as C
 
-# Upper bound on rows of a policy table before it is used as a literal.
-MAX_POLICY_ROWS = 10_000
-
 
 def policy_bands(loans: DataFrame) -> DataFrame:
     """Per loan: bands for debt burden, rate, utilisation, loan size, derogatory marks and
@@ -62,33 +54,32 @@ def clean_corpus(documents: DataFrame) -> DataFrame:
     return documents.select("name", text.alias("text"), F.char_length(text).cast("int").alias("n_chars"))
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError(f"{what} has more than {MAX_POLICY_ROWS} rows; it is not a policy table")
-    return rows
-
-
-def policy_lookup(factors: Column, keywords: DataFrame, documents: DataFrame,
+def with_policies(df: DataFrame, factors: Column, keywords: DataFrame, documents: DataFrame,
                   general: str = presets.GENERAL_POLICY,
-                  missing_text: str = presets.MISSING_POLICY_TEXT) -> tuple[Column, Column]:
-    """(documents, policy_text) for an ``array<string>`` column of factor names.
+                  missing_text: str = presets.MISSING_POLICY_TEXT) -> DataFrame:
+    """Add ``documents`` and ``policy_text``, the policies that apply to a list of factor names.
 
     A document matches when one of its keywords is a substring of a lower-cased factor.
     Matches are distinct and sorted by name; with none, the general policy applies. Each
     section is ``--- name ---``, a newline and the stripped text (or a placeholder when the
-    document is absent); sections are separated by a blank line.
+    document is absent); sections are separated by a blank line. Rows whose list is null get nulls.
+
+    Many rows share few lists, so policies are looked up once for each distinct list.
     """
-    kw = _bounded_rows(keywords.select("keyword", "doc_name"), "policy_keywords")
-    docs = _bounded_rows(clean_corpus(documents).select("name", "text"), "policy_documents")
-    kw_arr = F.array(*[F.struct(F.lit(r["keyword"]).alias("k"), F.lit(r["doc_name"]).alias("d"))
-                       for r in kw]) if kw else F.array().cast("array<struct<k:string,d:string>>")
-    text_map = F.create_map(*[x for r in docs for x in (F.lit(r["name"]), F.lit(r["text"]))]) \
-        if docs else F.create_map().cast("map<string,string>")
-    lowered = F.transform(factors, lambda f: F.lower(f))
-    hits = F.filter(kw_arr, lambda e: F.exists(lowered, lambda f: F.contains(f, e["k"])))
-    names = F.array_sort(F.array_distinct(F.transform(hits, lambda e: e["d"])))
-    names = F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(general)))
-    sections = F.transform(names, lambda n: F.concat(
-        F.lit("--- "), n, F.lit(" ---\n"), F.coalesce(text_map[n], F.lit(missing_text))))
-    return names, F.array_join(sections, "\n\n")
+    df = df.withColumn("_factors", factors)
+    lists = df.where(F.col("_factors").isNotNull()).select("_factors").distinct()
+    words = lists.select("_factors", F.explode("_factors").alias("factor")).select("_factors", F.lower("factor").alias("f"))
+    # All substrings of the short names, so that keywords are found by an equality join.
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.length("f") + 1), lambda start: F.transform(
+        F.sequence(F.lit(0), F.length("f") + 1 - start), lambda n: F.substring("f", start, n))))
+    hits = (words.select("f").distinct().select("f", F.explode(F.array_distinct(parts)).alias("keyword"))
+            .join(keywords, "keyword").select("f", F.col("doc_name").alias("name")))
+    named = (lists.join(words.join(hits, "f").select("_factors", "name").distinct(), "_factors", "left")
+             .select("_factors", F.coalesce("name", F.lit(general)).alias("name")))
+    text = F.coalesce("text", F.lit(missing_text))
+    section = F.struct("name", F.concat(F.lit("--- "), F.col("name"), F.lit(" ---\n"), text).alias("section"))
+    found = (named.join(clean_corpus(documents).select("name", "text"), "name", "left")
+             .groupBy("_factors").agg(F.sort_array(F.collect_list(section)).alias("_s"))
+             .select("_factors", F.col("_s.name").alias("documents"),
+                     F.array_join("_s.section", "\n\n").alias("policy_text")))
+    return df.join(found, "_factors", "left").drop("_factors")

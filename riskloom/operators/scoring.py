@@ -99,6 +99,24 @@ def encode_fixed(df: DataFrame, vocabulary=presets.SERVING_VOCABULARY,
     return df.select("*", *dummies)
 
 
+# Names of the model's fixed dummies, in model order.
+FIXED_DUMMIES = tuple(f"{name}_{v}".lower().replace(" ", "_")
+                      for name, values in presets.SERVING_VOCABULARY for v in values)
+
+
+def exact_dummies(categories: dict[str, Column]) -> list[Column]:
+    """The model's fixed dummies from category expressions that are compared as they are."""
+    wanted = [categories[name] == v for name, values in presets.SERVING_VOCABULARY for v in values]
+    return [F.when(hit, 1).otherwise(0).alias(name) for name, hit in zip(FIXED_DUMMIES, wanted)]
+
+
+def loan_number(name: str) -> Column:
+    """A numeric scoring input from the raw loan table; null where it cannot be read."""
+    if name in ("int_rate", "revol_util"):
+        return C.parse_percent(name)
+    return C.emp_length_years(name) if name == "emp_length" else C.nan_to_null(F.col(name))
+
+
 def serving_frame(requests: DataFrame, keep: Sequence[str] = ("request_id", "received_at"),
                   as_of: _dt.date = presets.AS_OF) -> DataFrame:
     """Requests to the full serving feature frame: parsed, filled, engineered and encoded.

@@ -13,7 +13,7 @@ from riskloom import presets
 from riskloom.functions import columns as C
 from riskloom.operators import cleaning, policy, scoring
 from riskloom.plans.common import clean_loans, table
-from riskloom.session import spread, work_path
+from riskloom.session import fresh_work_path, spread
 
 KEEP = ("request_id", "received_at")
 
@@ -62,8 +62,8 @@ def score_frame(requests: DataFrame, keep=KEEP) -> DataFrame:
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request; bad requests keep an error instead of failing. Writes the scores."""
     scored = score_frame(_requests(spark, data_dir))
-    path = work_path(spark, "scores", "applications")
-    scored.write.mode("overwrite").parquet(path)
+    path = fresh_work_path(spark, "scores", "applications")
+    scored.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -85,10 +85,9 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching lending-policy texts for each explained score, keyed by its top factors."""
     explained = explain_frame(_requests(spark, data_dir))
-    factors = F.transform("contributions", lambda e: e["feature"])
-    names, text = policy.policy_lookup(factors, table(spark, data_dir, "policy_keywords"),
-                                       table(spark, data_dir, "policy_documents"))
-    return explained.select(*KEEP, names.alias("documents"), text.alias("policy_text"))
+    found = policy.with_policies(explained, F.col("contributions.feature"), table(spark, data_dir, "policy_keywords"),
+                                 table(spark, data_dir, "policy_documents"))
+    return found.select(*KEEP, "documents", "policy_text")
 
 
 def policy_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +195,7 @@ def training_serving_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = cleaning.filter_resolved(table(spark, data_dir, "loans"))
     numeric = loans.select(
-        *[(C.parse_percent(c) if c in ("int_rate", "revol_util") else
-           C.emp_length_years(c) if c == "emp_length" else C.nan_to_null(F.col(c))).alias(c)
-          for c in presets.SERVING_NUMERICS],
+        *[scoring.loan_number(c).alias(c) for c in presets.SERVING_NUMERICS],
         *presets.CATEGORICAL_COLUMNS, "earliest_cr_line")
     valid = numeric
     for c in presets.SERVING_NUMERICS:

@@ -61,6 +61,15 @@ TRAINING_RUNS_SCHEMA = T.StructType([
     T.StructField("recall", _D), T.StructField("model_path", _S),
 ])
 
+# One row per tree of a saved model.
+MODEL_TREES_SCHEMA = T.StructType([
+    T.StructField("tree_id", _L), T.StructField("run_id", _S),
+    T.StructField("nodes", T.ArrayType(T.StructType([
+        T.StructField("node", _L), T.StructField("feature", _S), T.StructField("threshold", _D),
+        T.StructField("left", _L), T.StructField("right", _L), T.StructField("value", _D),
+        T.StructField("cover", _L)]))),
+])
+
 POLICY_DOCUMENTS_SCHEMA = T.StructType([T.StructField("name", _S), T.StructField("text", _S)])
 POLICY_KEYWORDS_SCHEMA = T.StructType([
     T.StructField("keyword", _S), T.StructField("doc_name", _S),
@@ -77,6 +86,7 @@ SCHEMAS = {
     "score_requests": SCORE_REQUESTS_SCHEMA,
     "prediction_log": PREDICTION_LOG_SCHEMA,
     "training_runs": TRAINING_RUNS_SCHEMA,
+    "model_trees": MODEL_TREES_SCHEMA,
     "policy_documents": POLICY_DOCUMENTS_SCHEMA,
     "policy_keywords": POLICY_KEYWORDS_SCHEMA,
     "monitor_spec": MONITOR_SPEC_SCHEMA,

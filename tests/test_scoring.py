@@ -126,8 +126,9 @@ def test_policy_lookup_rules(spark):
                                   ("general_lending_policy.txt", "General rule.")], "name string, text string")
     rows = spark.createDataFrame([(["dti", "Grade_E", "dti"],), (["loan_amnt"],), (["home_ownership"],)],
                                  "factors array<string>")
-    names, text = policy.policy_lookup(F.col("factors"), keywords, docs)
-    out = rows.select(names.alias("n"), text.alias("t")).collect()
+    rows = rows.withColumn("i", F.monotonically_increasing_id())
+    found = policy.with_policies(rows, F.col("factors"), keywords, docs)
+    out = found.orderBy("i").select(F.col("documents").alias("n"), F.col("policy_text").alias("t")).collect()
     assert out[0]["n"] == ["debt_policy.txt", "grade_policy.txt"]
     assert out[0]["t"] == "--- debt_policy.txt ---\nDebt rule.\n\n--- grade_policy.txt ---\nGrade rule."
     assert out[1]["n"] == ["general_lending_policy.txt"] and out[1]["t"].endswith("General rule.")
