@@ -14,7 +14,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,14 +22,10 @@ from riskloom import presets
 from riskloom.functions import columns as C
 from riskloom.operators import cleaning
 
-# Upper bound on distinct values per categorical column; more means the column is not
-# categorical and one-hot encoding it would explode the table.
-MAX_VOCABULARY = 1000
-
 # Raw columns the engineered features and labels need; the null rule must not drop them.
 NEEDED_COLUMNS = (
     "loan_status", "loan_amnt", "installment", "annual_inc", "open_acc", "total_acc",
-    "revol_util", "pub_rec", "delinq_2yrs",
+    "revol_util", "pub_rec", "delinq_2yrs", "int_rate", "dti",
 ) + presets.CATEGORICAL_COLUMNS
 
 
@@ -120,28 +116,32 @@ def normalized_categories(df: DataFrame) -> dict:
     return exprs
 
 
-def fit_vocabulary(df: DataFrame, max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each categorical column over ``df``.
-
-    One distributed distinct over (column, value) pairs; only the small vocabulary reaches
-    the driver, and it is checked against ``max_values`` per column before it is used.
-    """
-    exprs = normalized_categories(df)
+def category_values(df: DataFrame) -> DataFrame:
+    """The distinct non-null values of each categorical column, as (column, value) rows."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), e.cast("string").alias("value"))
-        for c, e in exprs.items()]))
-    distinct = (df.select(pairs.alias("p")).select("p.column", "p.value")
-                .where(F.col("value").isNotNull()).distinct())
-    limit = max_values * len(exprs) + 1
-    rows = distinct.limit(limit).collect()
-    vocab: dict[str, list[str]] = {c: [] for c in exprs}
-    for r in rows:
+        for c, e in normalized_categories(df).items()]))
+    return df.select(pairs.alias("p")).select("p.column", "p.value").where(F.col("value").isNotNull()).distinct()
+
+
+def vocabulary_table(df: DataFrame) -> DataFrame:
+    """Each category value with its rank in its column and its dummy column.
+
+    Values are in code-point order, upper case before lower case; the first is the reference and
+    has no dummy.
+    """
+    ranked = category_values(df).withColumn("rank", F.row_number().over(Window.partitionBy("column").orderBy("value")))
+    kept = F.col("rank") > 1
+    return ranked.select("column", "value", "rank", kept.alias("kept"),
+                         F.when(kept, F.concat_ws("_", "column", "value")).alias("dummy"))
+
+
+def fit_vocabulary(df: DataFrame) -> dict[str, list[str]]:
+    """Sorted category values of each column, on the driver: each becomes a column of the clean table."""
+    vocab: dict[str, list[str]] = {c: [] for c in normalized_categories(df)}
+    for r in category_values(df).collect():
         vocab[r["column"]].append(r["value"])
-    for c, values in vocab.items():
-        if len(values) > max_values or len(rows) >= limit:
-            raise ValueError(f"column {c!r} has more than {max_values} distinct values")
-        values.sort()  # code-point order: upper case before lower case
-    return vocab
+    return {c: sorted(values) for c, values in vocab.items()}
 
 
 def fit_feature_spec(raw: DataFrame, as_of: _dt.date = presets.AS_OF,

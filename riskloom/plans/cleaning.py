@@ -175,12 +175,7 @@ FROM loans
 
 def fit_one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category vocabularies and dummy columns of the five categorical fields, fitted on resolved loans."""
-    vocab = features.fit_vocabulary(cleaning.filter_resolved(table(spark, data_dir, "loans")))
-    rows = []
-    for col in presets.CATEGORICAL_COLUMNS:
-        for i, value in enumerate(vocab.get(col, [])):
-            rows.append((col, value, i + 1, i > 0, f"{col}_{value}" if i > 0 else None))
-    return spark.createDataFrame(rows, "column string, value string, rank int, kept boolean, dummy string")
+    return features.vocabulary_table(cleaning.filter_resolved(table(spark, data_dir, "loans")))
 
 
 def _vocab_sql() -> str:

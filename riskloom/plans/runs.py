@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom import presets
 from riskloom.operators import runs as R
 from riskloom.plans.common import table
-from riskloom.session import work_path
+from riskloom.session import fresh_work_path, work_path
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,9 @@ def gate_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's best recent model and whether it clears the AUC gate; writes the result."""
     gated = _gated(spark, data_dir).select(
         "experiment", "best_framework", "best_run_id", "auc", "gate_passed", "auc_threshold", "all_runs")
-    gated.write.mode("overwrite").parquet(work_path(spark, "evaluation", "gate"))
-    return spark.read.parquet(work_path(spark, "evaluation", "gate"))
+    path = fresh_work_path(spark, "evaluation", "gate")
+    gated.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 GATE_BEST_MODEL_SQL = f"""
@@ -85,7 +86,7 @@ def model_evaluation_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled evaluate-and-select: best model per experiment; fails if there is no candidate."""
     result = _gated(spark, data_dir).select(
         "experiment", "best_framework", "best_run_id", "auc", "gate_passed", "n_candidates")
-    path = work_path(spark, "evaluation", "flow")
+    path = fresh_work_path(spark, "evaluation", "flow")
     result.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     if written.isEmpty():
@@ -106,7 +107,7 @@ def promote_decision(spark: SparkSession, data_dir: str, dry_run: bool = False)
     Promoted models are appended to the registry; a failed gate never promotes.
     """
     made = R.decisions(_gated(spark, data_dir), dry_run=dry_run)
-    batch = work_path(spark, "decisions", "batch")
+    batch = fresh_work_path(spark, "decisions", "batch")
     made.write.mode("overwrite").parquet(batch)
     made = spark.read.parquet(batch)
     made.write.mode("append").parquet(work_path(spark, "decisions", "all"))
@@ -118,6 +119,6 @@ def promote_decision(spark: SparkSession, data_dir: str, dry_run: bool = False)
 def retraining_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert report for every experiment whose best model failed the gate; writes the report."""
     report = R.alerts(_gated(spark, data_dir))
-    path = work_path(spark, "alerts", "gate")
+    path = fresh_work_path(spark, "alerts", "gate")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from riskloom.operators import drift as D
 from riskloom.operators.quantiles import long_values
 from riskloom.plans import monitoring
 from riskloom.plans.scoring import score_frame
-from riskloom.session import work_path
+from riskloom.session import table_exists, work_path
 from riskloom.sources.tables import PREDICTION_LOG_SCHEMA, SCORE_REQUESTS_SCHEMA, table_path
 from riskloom.streaming import windowed as W
 
@@ -47,16 +47,30 @@ BIN_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                            T.StructField("count", T.LongType())])
 
 
+def _frozen_baseline(spark: SparkSession, data_dir: str, base: str) -> tuple[DataFrame, DataFrame]:
+    """The bin edges and shares that the stream started with, kept beside its checkpoint.
+
+    Counts of earlier batches hold only for these edges, also after the baseline was built anew.
+    """
+    names = ("edges", "shares")
+    if not all(table_exists(spark, f"{base}/{name}") for name in names):
+        _, *built = monitoring.saved_baseline(spark, data_dir)
+        for name, part in zip(names, built):
+            part.write.mode("overwrite").parquet(f"{base}/{name}")
+    edges, shares = (spark.read.parquet(f"{base}/{name}") for name in names)
+    return edges, shares
+
+
 def feature_psi_by_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PSI of each monitored feature in the prediction stream against the frozen baseline."""
-    _, edges, base_shares = monitoring.saved_baseline(spark, data_dir)
+    base = _stream_dir(spark, data_dir, "feature_psi")
+    edges, base_shares = _frozen_baseline(spark, data_dir, base)
     stream = _windowed(_log_stream(spark, data_dir))
     values = long_values(stream, list(presets.MONITORED_FEATURES), ["window_start"]) \
         .withColumnRenamed("column", "feature")
     binned = values.join(F.broadcast(edges), "feature").select(
         "window_start", "feature", D.bin_of(F.col("v"), F.col("edges")).alias("bin"))
     counts = binned.groupBy("window_start", "feature", "bin").agg(F.count(F.lit(1)).alias("count"))
-    base = _stream_dir(spark, data_dir, "feature_psi")
     W.upsert_stream(counts, base + "/out", base + "/checkpoint")
     latest = W.latest_values(spark, base + "/out", ["window_start", "feature", "bin"], BIN_COUNTS)
     totals = latest.groupBy("window_start", "feature").agg(F.sum("count").alias("n"))

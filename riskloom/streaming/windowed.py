@@ -26,7 +26,11 @@ from pyspark.sql import types as T
 from riskloom.session import table_exists
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+# Files read at once; bounds what a restart has to repeat.
+FILES_PER_BATCH = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet file source read in file order, ``files_per_batch`` files per micro-batch.
 
     ``path`` is a folder of files, or a single file; a single file is streamed from its

@@ -84,3 +84,9 @@ def test_spec_order_and_parity_with_table(spark, sf_small):
     assert [r["kind"] for r in spec][:3] == ["numeric"] * 3
     vec = P.assemble_feature_vector(spark, sf_small)
     assert vec.select(F.size("features").alias("n")).distinct().collect()[0]["n"] == len(names)
+
+
+def test_vocabulary_has_no_upper_bound(spark):
+    df = spark.range(3000).select(F.format_string("p%05d", "id").alias("purpose"))
+    last = features.vocabulary_table(df).orderBy(F.desc("rank")).first()
+    assert (last["value"], last["rank"], last["dummy"]) == ("p02999", 3000, "purpose_p02999")
