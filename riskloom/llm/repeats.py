@@ -168,7 +168,8 @@ def _seed(min_words: int, anchor_words: int, buckets: int):
                 schema=_SEEDS)
 
         def _by_bucket(doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
-            rows = _span_rows(doc, start, min_words, 0, _SEEDS)
+            order = np.lexsort((start, doc))  # a document given twice runs through its starts twice
+            rows = _span_rows(doc[order], start[order], min_words, 0, _SEEDS)
             spread = pa.array(rows["doc_id"].to_numpy() % buckets, pa.int32())
             yield pa.RecordBatch.from_arrays([spread, rows["doc_id"], rows["data"]], schema=_SEEDS)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import repeats
@@ -71,6 +73,15 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_spans_of_a_document_given_twice_in_one_part():
+    a, b, c = (" ".join(f"{k}{i}" for i in range(25)) for k in "abc")
+    rows = [(1, a), (2, c), (9, f"{a} {b} {c}"), (9, f"{a} {b} {c}")]
+    part = pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows]), pa.array([t.encode() for _, t in rows])], names=["doc_id", "text"])
+    found = [r for batch in repeats._seed(20, 8, 1)(iter([part])) for r in batch.to_pylist() if r["doc_id"] is not None]
+    spans = [(r["doc_id"], np.frombuffer(r["data"], "<i4").reshape(-1, 2).tolist()) for r in found]
+    assert spans == [(9, [[0, 25], [50, 75]])]
+
+
 def test_digest_of_all_documents(spark, sf_small):
     rows = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
     expected = {i: (n, gone, hashlib.sha256(kept).hexdigest()) for i, (n, gone, kept) in plain(rows, 20).items()}
