@@ -9,7 +9,10 @@ as a notice of its own.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from importlib import resources
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +57,49 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD_TERMS = [
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""]
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+{}
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Where a licence's terms end and advice on applying it begins, which copies often leave out.
+_TERMS_END = re.compile("END OF TERMS AND CONDITIONS|^ADDENDUM: How to use", re.M)
+
+
+def whole_licences() -> Iterator[tuple[str, str]]:
+    """The full texts in ``licence_texts``, also without what follows their terms, and the BSD licences.
+
+    A full text does not say whether later versions are allowed, so it counts as that version only.
+    """
+    for file in resources.files(__package__).joinpath("licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        yield licence, text
+        if end := _TERMS_END.search(text):
+            yield licence, text[:end.start()]
+            if end[0].startswith("END"):
+                yield licence, text[:end.end()]
+    for n, title, reserved, numbered in product((2, 3), (True, False), (True, False), (True, False)):
+        terms = "\n\n".join(f"{i}. {t}" if numbered else f"* {t}" for i, t in enumerate(_BSD_TERMS[:n], 1))
+        yield f"BSD-{n}-Clause", (f"BSD {n}-Clause License\n\n" * title + "All rights reserved.\n\n" * reserved
+                                  + _BSD.format(terms))
+
+
 # Known texts by their SPDX identifier (LicenseRef- for notices without one).
 KNOWN = [
     ("MIT", _MIT), ("MIT", "MIT License\n\n" + _MIT), ("MIT", "The MIT License (MIT)\n\n" + _MIT),
@@ -66,6 +112,7 @@ KNOWN = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC0-1.0", "Licensed under CC0 1.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    *whole_licences(),
 ]
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from riskloom.llm.licences import KNOWN, find_licences, known_licences
+from pathlib import Path
+
+import pytest
+
+from riskloom.llm import licences
+from riskloom.llm.licences import KNOWN, canonical_lines, find_licences, known_licences
 
 
 def test_whole_texts_and_notices(spark):
@@ -30,3 +35,21 @@ def test_own_registry_and_empty_tables(spark):
     assert {r.doc_id: r.licence for r in find_licences(docs, known).collect()} == {1: "A", None: None}
     assert {r.doc_id: r.licence for r in find_licences(docs, known.limit(0)).collect()} == {1: None, None: None}
     assert find_licences(docs.limit(0), known).count() == 0
+
+
+def test_full_texts_of_common_licences():
+    form = lambda text: b" ".join(canonical_lines(text.encode()))
+    known = {form(text): licence for licence, text in KNOWN}
+    texts = Path(licences.__file__).with_name("licence_texts")
+    for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"):
+        text = (texts / f"{name}.txt").read_text()
+        assert known[form(text.upper())] == name
+        assert known[form(text.partition("END OF TERMS AND CONDITIONS")[0])] == name
+
+
+@pytest.mark.parametrize("n", [2, 3])
+def test_bsd_licences(n):
+    form = lambda text: b" ".join(canonical_lines(text.encode()))
+    text = next(text for licence, text in KNOWN if licence == f"BSD-{n}-Clause")
+    known = {form(text): licence for licence, text in KNOWN}
+    assert known[form("Copyright (c) 2020, Someone\n" + text.partition("reserved.")[2])] == f"BSD-{n}-Clause"
