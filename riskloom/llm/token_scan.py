@@ -9,20 +9,47 @@ one short row for each block) tells every block where its first document began.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
 
-def _find(separators: Sequence[int], token_bytes: int):
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark lists it, and the path there."""
+    return fs.FileSystem.from_uri(quote(path.replace("file:/", "file:///", 1) if path[:7] != "file://" else path, safe="/:@"))
+
+
+def _in_ranges(files: DataFrame) -> bool:
+    """Whether byte ranges of the files can be read; some stores are open to Spark's readers only."""
+    first = files.select("path").first()
+    try:
+        return first is None or bool(_store(first["path"]))
+    except (ValueError, OSError, NotImplementedError):
+        return False
+
+
+def _read(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Add the bytes of each block, a block at a time."""
+    for batch in batches:
+        for i, (path, at) in enumerate(zip(batch["path"].to_pylist(), batch["at"].to_pylist())):
+            store, name = _store(path)
+            with store.open_input_file(name) as file:
+                file.seek(at)
+                data = pa.array([file.read(block_bytes)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, data], names=[*batch.schema.names, "data"])
+
+
+def _find(separators: Sequence[int], token_bytes: int, block_bytes: int | None = None):
     """Positions of the separators in each block, counted in tokens from the start of the file."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _read(batches, block_bytes) if block_bytes else batches:
             ends = []
             for at, length, data in zip(*(batch[c].to_pylist() for c in ("at", "length", "data"))):
                 tokens = np.frombuffer(data, f"<u{token_bytes}", len(data) // token_bytes)
@@ -45,15 +72,21 @@ def count_document_tokens(spark: SparkSession, path: str, separators: Sequence[i
     Returns ``path``, ``document`` (its number in the file, from 0), ``start`` (its first token) and
     ``n_tokens`` (without the separator). Separators in a row enclose documents of no tokens. Text
     after the last separator is a document too; empty files have none, and bytes after the last
-    whole token are ignored. A file is read as one value and so may hold up to 2 GB.
+    whole token are ignored. Blocks of one file are dealt over all tasks. Only in a store
+    that pyarrow cannot open is a file read as one value, of up to 2 GB.
     """
     if token_bytes not in (1, 2, 4, 8):
         raise ValueError("token_bytes must be 1, 2, 4 or 8")
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    blocks = files.select("path", "length", "content", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.col("length") - 1, F.lit(BLOCK_BYTES).cast("long"))).alias("at")).selectExpr(
-        "path", "length", "at", f"substring(content, cast(at + 1 as int), {BLOCK_BYTES}) as data")
-    found = blocks.mapInArrow(_find(list(separators), token_bytes), "path string, at long, ends array<long>")
+    ranges = _in_ranges(files)
+    blocks = files.select("path", "length", *([] if ranges else ["content"]), F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("length") - 1, F.lit(BLOCK_BYTES).cast("long"))).alias("at"))
+    if ranges:
+        blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "at")
+    else:
+        blocks = blocks.selectExpr("path", "length", "at", f"substring(content, cast(at + 1 as int), {BLOCK_BYTES}) as data")
+    found = blocks.mapInArrow(_find(list(separators), token_bytes, BLOCK_BYTES if ranges else None),
+                              "path string, at long, ends array<long>")
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     scanned = found.select("path", "ends", F.max(F.array_max("ends")).over(before).alias("last"),
                            F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import token_scan
@@ -32,3 +33,13 @@ def test_files_without_documents(spark, tmp_path):
     assert token_scan.count_document_tokens(spark, str(tmp_path), [9]).count() == 0
     with pytest.raises(ValueError):
         token_scan.count_document_tokens(spark, str(tmp_path), [9], 3)
+
+
+def test_block_of_a_file_over_two_gigabytes(tmp_path):
+    at, file = 3 << 30, tmp_path / "a 100% ü"
+    with file.open("wb") as out:  # takes no space up to the last tokens
+        out.seek(at)
+        out.write(np.array([1, 9, 1, 1], "<u2").tobytes())
+    block = pa.RecordBatch.from_pylist([{"path": f"file:{file}", "length": at + 8, "at": at}])
+    found = [r for batch in token_scan._find([9], 2, 1 << 20)(iter([block])) for r in batch.to_pylist()]
+    assert [r["ends"] for r in found] == [[at // 2 + 1, at // 2 + 4]]
