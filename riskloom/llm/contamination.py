@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,14 +113,18 @@ def _matcher(items: list[tuple[str | None, bytes]], window: int):
     return match
 
 
-def _passes(benchmark: DataFrame) -> list[list[tuple[str | None, bytes]]]:
-    """The benchmark in parts of about ``PASS_BYTES``, dealt out by a hash of the item."""
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The benchmark in parts of about ``PASS_BYTES``, dealt out by a hash of the item.
+
+    Each part is collected when it is asked for. There is always one, though it may be empty.
+    """
     items = benchmark.where("text IS NOT NULL").select(
         F.col("item_id").cast("string").alias("item"), as_bytes(F.col("text")).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-size // PASS_BYTES)
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(max(parts, 1)))
-    return [[(r["item"], bytes(r["text"])) for r in items.where(part == i).collect()] for i in range(parts)]
+    parts = max(-(-size // PASS_BYTES), 1)
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    for i in range(parts):
+        yield [(r["item"], bytes(r["text"])) for r in items.where(part == i).collect()]
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, column: str = "matches",
@@ -136,7 +141,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, column: str = "ma
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     found = docs.withColumn(column, F.lit(None).cast(MATCHES))
-    for i, items in enumerate(_passes(benchmark) or [[]]):
+    for i, items in enumerate(_passes(benchmark)):
         found = cut_lineage(found) if i else found
         found = found.withColumn(column, _matcher(items, window_words)(as_bytes(F.col("text")), F.col(column)))
     return found

@@ -77,3 +77,10 @@ def test_digest_of_all_documents(spark, sf_small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect() if r.doc_id % 4 == 0}
     found = {r[0]: tuple(r[1:]) for r in contamination.document_contamination(spark, sf_small).collect()}
     assert {i: found[i] for i in texts} == {i: plain(t, items) for i, t in texts.items()}
+
+
+def test_benchmark_parts_are_collected_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "PASS_BYTES", 30)
+    items = [(str(i), f"text {i}") for i in range(10)]
+    passes = contamination._passes(spark.createDataFrame(items, "item_id string, text string").coalesce(1))
+    assert sorted(next(passes) + [item for part in passes for item in part]) == [(i, t.encode()) for i, t in items]
