@@ -11,10 +11,12 @@ once; counts of linked id pairs are then gathered over the corpus and looked up
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,30 +32,59 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # Code points of text whose tokens are in memory at once; a longer text is taken by itself.
 TEXT_CHARS = 1 << 20
-KNOWN_WINDOWS = 1 << 17
+KNOWN_WINDOWS = 1 << 18
 # Id pairs in memory at once; corpora with more take further passes over the packed links.
 PAIRS_PER_PASS = 1 << 22
 
+# Longer white space would overflow the stack of the fast encoder.
+_LONG_SPACE = 50_000
+
 Encoder = Callable[[list[str]], list[list[int]]]
 
 
+# How text splits into words before byte pairs are merged.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def byte_level_tokenizer(definition: bytes) -> tuple[Encoder, list[bytes]]:
-    """Encoder of ``" " + text`` and the bytes of every token, from a byte-level BPE definition."""
-    from tokenizers import Tokenizer
+    """Encoder of ``" " + text`` and the bytes of every token, from a byte-level BPE definition in JSON.
 
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+    Merges must be listed in the order of their ids, as they then rank by id. Special tokens are left
+    out, so their strings in a text are plain text.
+    """
+    from tiktoken import Encoding
+
+    model = json.loads(definition)["model"]
+    ids = {token: i for token, i in model["vocab"].items()}
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the merges are not in the order of their ids")
     # Printable Latin-1 characters stand for their own byte, those from U+0100 on for the others in turn.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    learned = set(merged) | {ids[c] for c in byte}
+    ranks = {bytes(byte[c] for c in token): i for token, i in ids.items() if i in learned}
+    encoding = Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+
+    def encode(text: str) -> list[int]:
+        if len(text) > _LONG_SPACE and re.search(rf"\s{{{_LONG_SPACE}}}", text):
+            return _plain_encode(definition, text)
+        return encoding.encode_ordinary(f" {text}")
+
+    return lambda texts: [encode(t) for t in texts], tokens
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
 
-    return encode, [bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-                    for token in tokens]
+def _plain_encode(definition: bytes, text: str) -> list[int]:
+    """A slower encoder that takes white space of any length."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition.decode())
+    tokenizer.encode_special_tokens = True
+    return tokenizer.encode(f" {text}", add_special_tokens=False).ids
 
 
 def piece_tokenizer(model: bytes) -> tuple[Encoder, list[bytes]]:
@@ -78,36 +109,60 @@ def _aligner(byte_level: bytes, piece_model: bytes, pair_type: str) -> Callable[
     (size_a, spaced_a), (size_b, spaced_b) = (
         (np.array([len(t) for t in tokens]), np.array([t.startswith(b" ") for t in tokens])) for tokens in (bytes_a, bytes_b))
 
-    @lru_cache(KNOWN_WINDOWS)
-    def window(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, bytes]:
-        """The groups of a window as text, their number, and its links."""
-        ends_a, ends_b = (list(accumulate(len(tokens[t]) for t in ids)) for ids, tokens in ((a, bytes_a), (b, bytes_b)))
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] * len(bytes_b) + b[j])
+    lengths_a, lengths_b, n_b = size_a.tolist(), size_b.tolist(), len(bytes_b)
+    # By the tuple of a window's ids, packed to bytes; those of b are moved up, so that they differ from those of a.
+    known: dict[bytes, tuple[str, bytes]] = {}
+
+    def window(a: list[int], b: list[int]) -> tuple[str, bytes]:
+        """The groups of a window as text, and its links."""
+        ends_a, ends_b = list(accumulate([lengths_a[t] for t in a])), list(accumulate([lengths_b[t] for t in b]))
+        if ends_a == ends_b:
+            return (";".join([f"{t}|{u}" for t, u in zip(a, b)]),
+                    array(pair_type, [t * n_b + u for t, u in zip(a, b)]).tobytes())
+        links, i, j = [], 0, 0
+        text, right = f"{a[0]}", f"|{b[0]}"  # the right side of a group follows when the group ends
+        while True:
+            links.append(a[i] * n_b + b[j])
             end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        return ";".join(groups), len(groups), np.array(links, pair_type).tobytes()
+            if end_a < end_b:
+                i += 1
+                text += f",{a[i]}"
+            elif end_b < end_a:
+                j += 1
+                right += f",{b[j]}"
+            else:
+                i, j = i + 1, j + 1
+                text += right
+                if i == len(a):
+                    return text, array(pair_type, links).tobytes()
+                text, right = f"{text};{a[i]}", f"|{b[j]}"
 
     def document(text: str, a: list[int], b: list[int]) -> dict:
-        source = f" {text}".encode()
-        if not text or any(b"".join(map(tokens.__getitem__, ids)) != source for ids, tokens in ((a, bytes_a), (b, bytes_b))):
+        # A byte-level tokenizer keeps every byte; the other one may normalise a text.
+        if not text or b"".join(map(bytes_b.__getitem__, b)) != f" {text}".encode():
             return {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "links": b""}
-        cuts, starts = [], []
-        for ids, size, spaced in ((a, size_a, spaced_a), (b, size_b, spaced_b)):
-            at = np.array(ids)
+        cuts, starts, packed = [], [], []
+        for ids, size, spaced, up in ((a, size_a, spaced_a, 0), (b, size_b, spaced_b, len(bytes_a))):
+            at = np.array(ids, np.uint32)
+            packed.append((at + np.uint32(up)).tobytes())
             cuts.append(np.flatnonzero(spaced[at]))
             starts.append((np.cumsum(size[at]) - size[at])[cuts[-1]])
         _, *shared = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        cut_a, cut_b = ([*cut[at].tolist(), len(ids)] for cut, at, ids in zip(cuts, shared, (a, b)))
-        groups, counts, links = zip(*[window(tuple(a[i:k]), tuple(b[j:m]))
-                                      for (i, k), (j, m) in zip(pairwise(cut_a), pairwise(cut_b))])
-        links = b"".join(links)
-        return {"n_a": len(a), "n_b": len(b), "n_groups": sum(counts), "n_links": len(links) // np.dtype(pair_type).itemsize,
-                "groups_sha256": hashlib.sha256(";".join(groups).encode()).hexdigest(), "links": links}
+        # Where the windows start and end, in bytes of the packed ids.
+        (cut_a, cut_b), (packed_a, packed_b) = ([*(4 * cut[at]).tolist(), 4 * len(ids)] for cut, at, ids in zip(cuts, shared, (a, b))), packed
+        keys = [packed_a[i:k] + packed_b[j:m] for i, k, j, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]
+        found = list(map(known.get, keys))
+        if None in found:
+            if len(known) >= KNOWN_WINDOWS:
+                known.clear()
+            for at, aligned in enumerate(found):
+                if aligned is None:
+                    found[at] = known[keys[at]] = known.get(keys[at]) or window(
+                        a[cut_a[at] // 4:cut_a[at + 1] // 4], b[cut_b[at] // 4:cut_b[at + 1] // 4])
+        groups = ";".join([w[0] for w in found])
+        links = b"".join([w[1] for w in found])
+        return {"n_a": len(a), "n_b": len(b), "n_groups": groups.count(";") + 1, "n_links": len(links) // array(pair_type).itemsize,
+                "groups_sha256": hashlib.sha256(groups.encode()).hexdigest(), "links": links}
 
     def align(texts: list[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"aligned": document(*row)} for row in zip(texts, encode_a(texts), encode_b(texts))],
@@ -118,7 +173,6 @@ def _aligner(byte_level: bytes, piece_model: bytes, pair_type: str) -> Callable[
 
 def _align(byte_level: bytes, piece_model: bytes, pair_type: str, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         align = None
         for batch in batches:
             align = align or _aligner(byte_level, piece_model, pair_type)
@@ -180,7 +234,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
         with open(path, "rb") as f:
             files.append(f.read())
     n_b = len(piece_tokenizer(files[1])[1])
-    pair_type = "<u4" if len(byte_level_tokenizer(files[0])[1]) * n_b < 1 << 32 else "<u8"
+    pair_type = "I" if len(byte_level_tokenizer(files[0])[1]) * n_b < 1 << 32 else "Q"
 
     others = [c for c in docs.columns if c.lower() != "text"]
     rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)], "text")

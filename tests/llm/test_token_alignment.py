@@ -51,7 +51,7 @@ def test_alignment_equals_byte_overlaps(spark, monkeypatch, pairs, chars):
     monkeypatch.setattr(token_alignment, "PAIRS_PER_PASS", pairs)
     monkeypatch.setattr(token_alignment, "TEXT_CHARS", chars)
     texts = ["The quick brown fox", "The quick brown fox", "  two  spaces\n\n\ttab ", "naïve café — 東京 🙂", "<|endoftext|> <s> </s> <unk> <0x0A>",
-             "a", " ", "\n", "", None, "▁ marked", "x" * 5000, "\x00\x01", "unbelievably antidisestablishmentarianism", "don't 12345 3.14 ..."]
+             "a", " ", "\n", "", None, "▁ marked", "x" * 5000, "a" + " " * 120_000 + "b", "\x00\x01", "unbelievably antidisestablishmentarianism", "don't 12345 3.14 ..."]
     docs = spark.createDataFrame([(i, t, i * 2) for i, t in enumerate(texts)], "doc_id long, Text string, N_A int").repartition(3)
     out = align_tokens(docs, *FILES)
     assert out.columns == ["doc_id", "N_A", "n_a_", *COLUMNS[1:]]
