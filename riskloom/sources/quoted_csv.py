@@ -80,27 +80,32 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return pieces.select("file", "start", "n", "text").join(notes, ["file", "start", "n"])
 
 
-def _records(pieces: DataFrame) -> DataFrame:
-    """The records of all pieces as (file, is_header, value), without the line breaks between them."""
+def _split(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The header of each file (file, header) and the other records (file, value), without their line breaks."""
     # Parts between quotes hold none themselves, so a quote with a letter can stand for a quote (q) and
     # for the end of a record (r) until the text is split.
     inside = F.col("inside").cast("int")
-    parts = F.transform(F.split("text", '"'), lambda part, i: F.when(
+    marked = F.transform(F.split("text", '"'), lambda part, i: F.when(
         i % 2 == inside, F.replace(part, F.lit("\n"), F.lit('"r'))).otherwise(part))
-    split = F.split(F.array_join(parts, '"q'), '"r')
-    rows = pieces.select("file", "start", "n", "inside", "ends_inside", "earlier", "origin",
-                         (F.size(split) - 1).alias("last"), F.posexplode(split).alias("at", "value"))
-    rows = rows.withColumn("value", F.replace("value", F.lit('"q'), F.lit('"')))
-    first, last = F.col("at") == 0, F.col("at") == F.col("last")
-    begun = F.when(first & F.col("inside"), F.col("origin")).when(last & F.col("ends_inside"), F.struct("start", "n"))
-
-    whole = rows.where(~last & ~(first & F.col("inside"))).select(
-        "file", (first & (F.col("earlier") == 0)).alias("is_header"), "value")
-    crossing = rows.where("inside OR ends_inside").withColumn("begun", begun).where("begun IS NOT NULL")
-    joined = crossing.groupBy("file", "begun").agg(
-        F.array_sort(F.collect_list(F.struct("start", "n", "value"))).alias("parts")).select(
-        "file", F.lit(False).alias("is_header"), F.array_join("parts.value", "").alias("value"))
-    return whole.unionByName(joined).withColumn("value", F.regexp_replace("value", r"\r\z", "")).where("value <> ''")
+    split = pieces.withColumn("parts", F.split(F.array_join(marked, '"q'), '"r')).drop("text")
+
+    def text(value):
+        return F.regexp_replace(F.replace(value, F.lit('"q'), F.lit('"')), r"\r\z", "")
+
+    headers = split.where("earlier = 0").select("file", text(F.get("parts", F.lit(0))).alias("header"))
+    # The last part is a record that goes on in the next piece, or empty.
+    skipped = F.when(F.col("inside") | (F.col("earlier") == 0), 1).otherwise(0)
+    whole = split.select("file", F.explode(F.slice("parts", skipped + 1, F.greatest(
+        F.size("parts") - 1 - skipped, F.lit(0)))).alias("value"))
+    begun = F.when(F.col("inside"), F.struct(F.col("origin").alias("begun"), F.get("parts", F.lit(0)).alias("value")))
+    goes_on = F.when(F.col("ends_inside") & (~F.col("inside") | (F.size("parts") > 1)), F.struct(
+        F.struct("start", "n").alias("begun"), F.element_at("parts", -1).alias("value")))
+    crossing = split.where("inside OR ends_inside").select(
+        "file", "start", "n", F.explode(F.array_compact(F.array(begun, goes_on))).alias("part"))
+    joined = crossing.groupBy("file", "part.begun").agg(
+        F.array_sort(F.collect_list(F.struct("start", "n", "part.value"))).alias("parts")).select(
+        "file", F.array_join("parts.value", "").alias("value"))
+    return headers, whole.unionByName(joined).select("file", text(F.col("value")).alias("value")).where("value <> ''")
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -110,9 +115,7 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     names in each file's header, whatever their order there; a file that lacks one fails the reading.
     Empty lines are left out. A file of any size is read by many tasks, unless it is compressed.
     """
-    records = _records(_pieces(spark, path))
-    headers = records.where("is_header").select("file", F.col("value").alias("header"))
-    rows = records.where("NOT is_header")
+    headers, rows = _split(_pieces(spark, path))
     found = [r["header"] for r in headers.select("header").distinct().collect()]
     parsed = []
     for header in found:
