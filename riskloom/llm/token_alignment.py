@@ -97,12 +97,11 @@ def piece_tokenizer(model: bytes) -> tuple[Encoder, list[bytes]]:
     return lambda texts: pieces.encode(texts, num_threads=1), tokens
 
 
-_ALIGNED = pa.schema([("aligned", pa.struct([
-    ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
-    ("groups_sha256", pa.string()), ("links", pa.binary())]))])
+_ALIGNED = [pa.field(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_links")] + [
+    pa.field("groups_sha256", pa.string()), pa.field("links", pa.binary())]
 
 
-def _aligner(byte_level: bytes, piece_model: bytes, pair_type: str) -> Callable[[list[str]], pa.RecordBatch]:
+def _aligner(byte_level: bytes, piece_model: bytes, pair_type: str) -> Callable[[list[str]], pa.StructArray]:
     """Build the tokenizers once in a task, and align texts with them."""
     encode_a, bytes_a = byte_level_tokenizer(byte_level)
     encode_b, bytes_b = piece_tokenizer(piece_model)
@@ -137,13 +136,13 @@ def _aligner(byte_level: bytes, piece_model: bytes, pair_type: str) -> Callable[
                     return text, array(pair_type, links).tobytes()
                 text, right = f"{text};{a[i]}", f"|{b[j]}"
 
-    def document(text: str, a: list[int], b: list[int]) -> dict:
+    def document(text: str, a: list[int], b: list[int]) -> tuple[int, int, int, int, str, bytes]:
         # A byte-level tokenizer keeps every byte; the other one may normalise a text.
         if not text or b"".join(map(bytes_b.__getitem__, b)) != f" {text}".encode():
-            return {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "links": b""}
+            return 0, 0, 0, 0, "", b""
         cuts, starts, packed = [], [], []
         for ids, size, spaced, up in ((a, size_a, spaced_a, 0), (b, size_b, spaced_b, len(bytes_a))):
-            at = np.array(ids, np.uint32)
+            at = np.frombuffer(array("I", ids), np.uint32)
             packed.append((at + np.uint32(up)).tobytes())
             cuts.append(np.flatnonzero(spaced[at]))
             starts.append((np.cumsum(size[at]) - size[at])[cuts[-1]])
@@ -161,12 +160,12 @@ def _aligner(byte_level: bytes, piece_model: bytes, pair_type: str) -> Callable[
                         a[cut_a[at] // 4:cut_a[at + 1] // 4], b[cut_b[at] // 4:cut_b[at + 1] // 4])
         groups = ";".join([w[0] for w in found])
         links = b"".join([w[1] for w in found])
-        return {"n_a": len(a), "n_b": len(b), "n_groups": groups.count(";") + 1, "n_links": len(links) // array(pair_type).itemsize,
-                "groups_sha256": hashlib.sha256(groups.encode()).hexdigest(), "links": links}
+        return (len(a), len(b), groups.count(";") + 1, len(links) // array(pair_type).itemsize,
+                hashlib.sha256(groups.encode()).hexdigest(), links)
 
-    def align(texts: list[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"aligned": document(*row)} for row in zip(texts, encode_a(texts), encode_b(texts))],
-                                          schema=_ALIGNED)
+    def align(texts: list[str]) -> pa.StructArray:
+        rows = zip(*map(document, texts, encode_a(texts), encode_b(texts)))
+        return pa.StructArray.from_arrays([pa.array(column, f.type) for column, f in zip(rows, _ALIGNED)], fields=_ALIGNED)
 
     return align
 
@@ -182,7 +181,7 @@ def _align(byte_level: bytes, piece_model: bytes, pair_type: str, text_column: s
                 size += len(text)
                 if size >= TEXT_CHARS or i == len(texts):
                     rest = batch.slice(first, i - first).drop_columns([text_column])
-                    yield pa.RecordBatch.from_arrays([*rest.columns, *align(texts[first:i]).columns],
+                    yield pa.RecordBatch.from_arrays([*rest.columns, align(texts[first:i])],
                                                      names=[*rest.schema.names, "aligned"])
                     first, size = i, 0
 
@@ -208,7 +207,7 @@ def _link_counts(known: Broadcast, pair_type: str):
         pairs, counts, best = known.value
         sums = []
         for row in packed.to_pylist():
-            links = np.frombuffer(row, pair_type)
+            links = np.sort(np.frombuffer(row, pair_type))  # neighbours are found faster
             at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
             at = at[pairs[at] == links]
             sums.append({"n_best": int(best[at].sum()), "count_sum": int(counts[at].sum())})
