@@ -2,19 +2,18 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
 buffer, which does not survive a near-unique column (a ratio) over billions of rows.
-``exact_quantiles`` finds the needed order statistics by histogram refinement instead:
-
-1. one aggregate gives ``n``, min and max per (group, column);
-2. each pass bins only the rows inside each target rank's current value bracket into
-   ``buckets`` equal-width buckets (a broadcast join against the small bracket table and a
-   partial aggregate), and the bracket shrinks to the bucket that holds the rank;
-3. once a bracket holds at most ``window_rows`` rows, a window over that bracket alone
-   picks the exact value.
-
-Each pass divides the bracket by about ``buckets``, so a trillion values need four or
-five passes. A value repeated in a third of all rows ends the search at once (the
-bracket collapses to that value). Interpolation is linear between order statistics, as
-in NumPy and Spark's ``percentile``.
+``exact_quantiles`` scans the rows twice instead:
+
+1. one aggregate gives count, moments and a mergeable quantile sketch (KLL) per group and
+   column, and the sketch gives a bracket of values that holds each wanted rank;
+2. the second scan counts what lies below each bracket and how often each value inside it
+   occurs, and writes these counts, a small share of the values.
+
+The exact order statistics are then looked up in the counts, by histogram refinement: each
+pass bins a bracket into ``buckets`` equal-width buckets and shrinks it to the bucket that
+holds the rank, until a window over at most ``window_rows`` rows picks the value. A sketch can
+miss, with a small probability; the ranks concerned are then refined over the rows themselves.
+Interpolation is linear between order statistics, as in NumPy and Spark's ``percentile``.
 """
 
 from __future__ import annotations
@@ -23,14 +22,19 @@ import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import fresh_work_path
+
 # The largest finite double.
 _LARGEST = sys.float_info.max
 DEFAULT_BUCKETS = 1024
 DEFAULT_WINDOW_ROWS = 200_000
+# Size of a sketch (some 80 KB), and the rank error that it exceeds about once in a million times.
+SKETCH_K = 4096
+SKETCH_ERROR = 0.002
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -55,6 +59,7 @@ def exact_order_statistics(values: DataFrame, by: Sequence[str],
                            window_rows: int = DEFAULT_WINDOW_ROWS) -> dict[tuple, dict[int, float]]:
     """Exact k-th smallest values (0-based) of ``v`` per key = (group..., column).
 
+    ``values`` holds (group..., column, v, c), where ``c`` is how often the row's value counts.
     ``counts`` maps each key to (n, min, max); ``requests`` maps it to the ranks needed.
     """
     spark = values.sparkSession
@@ -85,7 +90,7 @@ def exact_order_statistics(values: DataFrame, by: Sequence[str],
                T.StructField("_hi", T.DoubleType()), T.StructField("_cnt", T.LongType())]))
         joined = (values.join(F.broadcast(bdf), _key_cond(values, bdf, keys))
                   .where((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi")))
-                  .select("_bid", "_lo", "_hi", "_cnt", "v"))
+                  .select("_bid", "_lo", "_hi", "_cnt", "v", "c"))
 
         small = {bid for (_, _, _, _, cnt), bid in brackets.items() if cnt <= window_rows}
         if small:
@@ -93,11 +98,11 @@ def exact_order_statistics(values: DataFrame, by: Sequence[str],
                       for (key, r), (lo, hi, below, cnt) in pending.items()
                       if brackets[(key, lo, hi, below, cnt)] in small]
             wdf = spark.createDataFrame(wanted, "_bid int, _pos long")
-            ranked = (joined.where(F.col("_bid").isin(sorted(small)))
-                      .withColumn("_pos", F.row_number().over(
-                          Window.partitionBy("_bid").orderBy("v")) - 1))
+            upto = F.sum("c").over(Window.partitionBy("_bid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+            ranked = joined.where(F.col("_bid").isin(sorted(small))).withColumn("_end", upto)
             picked = {(r["_bid"], r["_pos"]): r["v"] for r in
-                      ranked.join(F.broadcast(wdf), ["_bid", "_pos"]).select("_bid", "_pos", "v").collect()}
+                      ranked.join(F.broadcast(wdf), "_bid").where("_pos >= _end - c AND _pos < _end")
+                      .select("_bid", "_pos", "v").collect()}
             for (key, r), (lo, hi, below, cnt) in list(pending.items()):
                 bid = brackets[(key, lo, hi, below, cnt)]
                 if bid in small:
@@ -113,11 +118,11 @@ def exact_order_statistics(values: DataFrame, by: Sequence[str],
         bucket = F.greatest(F.least(F.floor((F.col("v") - lo) / width), F.lit(buckets - 1)), F.lit(-1))
         hist = (joined.where(F.col("_bid").isin(sorted(big)))
                 .groupBy("_bid", bucket.alias("_b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+                .agg(F.sum("c").alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
                 .collect())
         by_bid: dict[int, list] = {}
         for h in hist:
-            by_bid.setdefault(h["_bid"], []).append((h["_b"], h["c"], h["mn"], h["mx"]))
+            by_bid.setdefault(h["_bid"], []).append((h["_b"], h["n"], h["mn"], h["mx"]))
         for bid in by_bid:
             by_bid[bid].sort()
         for (key, r), (lo, hi, below, cnt) in list(pending.items()):
@@ -137,6 +142,55 @@ def exact_order_statistics(values: DataFrame, by: Sequence[str],
     return result
 
 
+def _sketched(df: DataFrame, columns: Sequence[str], probs: Sequence[float], by: Sequence[str]) -> dict[tuple, Row]:
+    """One scan: count (n), min, max, mean and std per key, and for each of ``probs`` a low and a high value."""
+    aggregates = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        v = F.when(~F.isnan(v), v)
+        aggregates.append(F.struct(
+            F.lit(c).alias("column"), F.count(v).alias("n"), F.min(v).alias("mn"), F.max(v).alias("mx"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"), F.kll_sketch_agg_double(v, F.lit(SKETCH_K)).alias("sketch")).alias(f"_s{i}"))
+    wide = df.groupBy(*by).agg(*aggregates)
+    long = wide.select(*by, F.explode(F.array(*[f"_s{i}" for i in range(len(columns))])).alias("_s")).select(*by, "_s.*")
+    lows = F.array(*[F.lit(max(p - SKETCH_ERROR, 0.0)) for p in probs])
+    highs = F.array(*[F.lit(min(p + SKETCH_ERROR, 1.0)) for p in probs])
+    rows = long.where("n > 0").select(*by, "column", "n", "mn", "mx", "mean", "std",
+                                      F.kll_sketch_get_quantile_double("sketch", lows).alias("lows"),
+                                      F.kll_sketch_get_quantile_double("sketch", highs).alias("highs")).collect()
+    return {tuple(r[k] for k in [*by, "column"]): r for r in rows}
+
+
+def _bracketed(values: DataFrame, by: Sequence[str], brackets: dict[tuple, list[int]], buckets: int,
+               window_rows: int) -> dict[tuple, dict[int, float]]:
+    """The order statistics of ``brackets`` ((key, low, high): ranks) that lie in their bracket; one scan of ``values``."""
+    if not brackets:
+        return {}
+    spark = values.sparkSession
+    keys = [*by, "column"]
+    schema = T.StructType([*values.select(*keys).schema, T.StructField("_bid", T.IntegerType()),
+                           T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
+    table = spark.createDataFrame([(*key, i, lo, hi) for i, (key, lo, hi) in enumerate(brackets)], schema)
+    inside = F.when(F.col("v") >= F.col("_lo"), F.col("v"))
+    path = fresh_work_path(spark, "quantiles")
+    (values.join(F.broadcast(table), _key_cond(values, table, keys)).where("v <= _hi")
+     .groupBy(F.col("_bid").alias("column"), inside.alias("v")).agg(F.sum("c").alias("c")).write.parquet(path))
+    counted = spark.read.parquet(path)
+    found = {r["column"]: r for r in counted.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("below"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("c"))).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()}
+    wanted, counts = {}, {}
+    for i, ranks in enumerate(brackets.values()):
+        r = found[i]
+        counts[(i,)] = r["n"], r["mn"], r["mx"]
+        wanted[(i,)] = {k - r["below"] for k in ranks if 0 <= k - r["below"] < r["n"]}
+    picked = exact_order_statistics(counted.where("v IS NOT NULL"), [], wanted, counts, buckets, window_rows)
+    out: dict[tuple, dict[int, float]] = {}
+    for i, (key, _, _) in enumerate(brackets):
+        out.setdefault(key, {}).update({k + found[i]["below"]: v for k, v in picked[(i,)].items()})
+    return out
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
                     window_rows: int = DEFAULT_WINDOW_ROWS) -> dict[tuple, dict]:
@@ -146,25 +200,29 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     (``std`` is the sample standard deviation); keys with no values are absent. Only these
     statistics reach the driver.
     """
-    values = long_values(df, columns, by)
-    stats = (values.groupBy(*by, "column")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
-                  F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
-             .collect())
-    counts = {tuple(r[k] for k in [*by, "column"]): (r["n"], r["mn"], r["mx"]) for r in stats}
-    moments = {tuple(r[k] for k in [*by, "column"]): (r["mean"], r["std"]) for r in stats}
-    requests: dict[tuple, set[int]] = {}
-    plan: dict[tuple, dict] = {}
+    stats = _sketched(df, columns, probs, by)
+    counts = {key: (r["n"], r["mn"], r["mx"]) for key, r in stats.items()}
+    requests: dict[tuple, set[int]] = {key: set() for key in counts}
+    plan: dict[tuple, dict] = {key: {} for key in counts}
+    brackets: dict[tuple, list] = {}
     for key, (n, _, _) in counts.items():
-        plan[key] = {}
-        for p in probs:
+        for p, lo, hi in zip(probs, stats[key]["lows"], stats[key]["highs"]):
             h = (n - 1) * p
             k0 = int(math.floor(h))
             frac = h - k0
-            ranks = [k0] + ([k0 + 1] if frac > 0 and k0 + 1 < n else [])
-            requests.setdefault(key, set()).update(ranks)
             plan[key][p] = (k0, frac)
-    stats_by_rank = exact_order_statistics(values, by, requests, counts, buckets, window_rows)
+            ranks = [k0] + ([k0 + 1] if frac > 0 and k0 + 1 < n else [])
+            requests[key].update(ranks)
+            if n * SKETCH_ERROR < 4:  # so few values that the next rank can lie outside; all of them are counted
+                lo, hi = stats[key]["mn"], stats[key]["mx"]
+            brackets.setdefault((key, lo, hi), []).extend(ranks)
+    values = long_values(df, columns, by).withColumn("c", F.lit(1).cast("long"))
+    stats_by_rank = _bracketed(values, by, brackets, buckets, window_rows)
+    missed = {key: {r for r in ranks if r not in stats_by_rank.get(key, {})} for key, ranks in requests.items()}
+    if any(missed.values()):
+        found = exact_order_statistics(values, by, {k: r for k, r in missed.items() if r}, counts, buckets, window_rows)
+        for key, ranks in found.items():
+            stats_by_rank.setdefault(key, {}).update(ranks)
     out: dict[tuple, dict] = {}
     for key, (n, mn, mx) in counts.items():
         q = {}
@@ -172,7 +230,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             a = stats_by_rank[key][k0]
             b = stats_by_rank[key].get(k0 + 1, a)
             q[p] = a + (b - a) * frac if frac > 0 else a
-        out[key] = {"n": n, "min": mn, "max": mx, "mean": moments[key][0], "std": moments[key][1], "q": q}
+        out[key] = {"n": n, "min": mn, "max": mx, "mean": stats[key]["mean"], "std": stats[key]["std"], "q": q}
     return out
 
 
