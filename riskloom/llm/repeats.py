@@ -8,16 +8,20 @@ windows that touch merge into maximal repeated passages, which are cut from the
 
 One document part at a time is handled with array operations. What repeats within such a part is
 settled there, so a passage found in a third of all documents sends one copy for each part, not
-one for each document, and no bucket fills up with it.
+one for each document, and no bucket fills up with it. A phrase that is frequent with ever other
+surroundings still fills its bucket; such a bucket is worked off in slices, and the windows left of
+each are dealt out again by their own hash, under which equal windows meet as well.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +32,9 @@ MIN_WORDS = 20
 ANCHOR_WORDS = 8
 # Bytes of text whose arrays are in memory at once; a longer document is one part by itself.
 PART_BYTES = 2 << 20
-# Buckets for each shuffle partition: a bucket is read into memory whole.
 BUCKETS_PER_PARTITION = 4
+# Packed windows of a bucket that are compared at once; their arrays take some ten times as much.
+SLICE_BYTES = 16 << 20
 
 _WORD = np.ones(256, dtype=bool)
 _WORD[[32, *range(9, 14)]] = False
@@ -69,31 +74,47 @@ def _word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
 
 
-def _spans(doc: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge windows, sorted by document and start, where they follow one another directly.
+# Spans of a text have its id; packed windows have none.
+_SEEDS = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("data", pa.binary())])
+_SEEDS_DDL = "bucket int, doc_id long, text_key int, data binary"
+_RUN = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("key", "<i4"), ("start", "<i4"), ("n", "<i4")])
 
-    Returns the document of each span and its (first word, end word) as rows of one array.
-    """
-    first = np.ones(len(doc), bool)
-    first[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
-    at = np.flatnonzero(first)
-    last = np.append(at[1:], len(doc))[:len(at)] - 1
-    return doc[at], np.stack([start[at], start[last] + width], axis=1).astype("<i4")
-
-
-def _span_rows(doc: np.ndarray, start: np.ndarray, width: int, bucket: int | None,
-               schema: pa.Schema) -> pa.RecordBatch:
-    """One row for each document: its spans, packed."""
-    doc, spans = _spans(doc, start, width)
-    ids, at = np.unique(doc, return_index=True)
-    packed = [spans[a:b].tobytes() for a, b in zip(at, [*at[1:], len(doc)])]
-    rows = {"bucket": np.full(len(ids), bucket or 0), "doc_id": ids, "data": packed}
-    return pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
 
+def _span_rows(doc: np.ndarray, key: np.ndarray, start: np.ndarray, width: int, buckets: int) -> pa.RecordBatch:
+    """One row for each text: its windows, merged where they follow one another directly.
 
-_SEEDS = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("data", pa.binary())])
-_RUN = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
-_REPEATS = pa.schema([("doc_id", pa.int64()), ("data", pa.binary())])
+    Spans are packed pairs of (first word, end word). A text goes by its document and a checksum, as
+    different texts may share an id.
+    """
+    order = np.lexsort((start, key, doc))  # a document given twice runs through its starts twice
+    doc, key, start = doc[order], key[order], start[order]
+    text = np.ones(len(doc), bool)
+    text[1:] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])
+    first = text.copy()
+    first[1:] |= start[1:] > start[:-1] + 1
+    at = np.flatnonzero(first)
+    last = np.append(at[1:], len(doc)) - 1
+    spans = np.stack([start[at], start[last] + width], axis=1).astype("<i4")
+    at = np.flatnonzero(text)
+    cut = np.cumsum(first)[at] - 1
+    packed = [spans[a:b].tobytes() for a, b in zip(cut, [*cut[1:], len(spans)])]
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(
+        (doc[at] % buckets, doc[at], key[at], packed), _SEEDS)], schema=_SEEDS)
+
+
+def _run_rows(runs: np.ndarray, tails: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket: runs of windows on one anchor, and six bytes of each window's hash."""
+    order = np.argsort(bucket, kind="stable")
+    begin = np.append(0, np.cumsum(runs["n"]))[:-1][order]
+    runs, bucket = runs[order], bucket[order]
+    ends = np.append(0, np.cumsum(runs["n"]))
+    tails = tails[np.repeat(begin - ends[:-1], runs["n"]) + np.arange(len(tails))]
+    used, cut = np.unique(bucket, return_index=True)
+    data = [len(runs[a:b]).to_bytes(4, "little")
+            + b"".join(runs[a:b][f].tobytes() for f in _RUN.names) + tails[ends[a]:ends[b]].tobytes()
+            for a, b in zip(cut, [*cut[1:], len(runs)])]
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int32()),
+                                       pa.array(data, pa.binary())], schema=_SEEDS)
 
 
 def _not_first(order: np.ndarray, keys: list[np.ndarray], doc: np.ndarray,
@@ -116,17 +137,17 @@ def _seed(min_words: int, anchor_words: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, words = _Rolling(_BASES[0]), _Rolling(_BASES[1])
-        part: list[tuple[int, bytes]] = []
+        part: list[tuple[int, int, bytes]] = []
         size = 0
 
         def seeds() -> Iterator[pa.RecordBatch]:
-            part.sort(key=lambda d: d[0])
-            data = np.frombuffer(b"\n".join(text for _, text in part), np.uint8)
+            part.sort(key=lambda d: d[:2])
+            data = np.frombuffer(b"\n".join(text for *_, text in part), np.uint8)
             begin, end = _word_places(data)
             if len(begin) < min_words:
                 return
             codes = letters(_BYTE_CODES[data], begin, end)
-            offsets = np.cumsum([0, *(len(text) + 1 for _, text in part)])[:-1]
+            offsets = np.cumsum([0, *(len(text) + 1 for *_, text in part)])[:-1]
             owner = np.searchsorted(offsets, begin, side="right") - 1
             head = np.searchsorted(begin, offsets)
             n = len(codes)
@@ -137,45 +158,29 @@ def _seed(min_words: int, anchor_words: int, buckets: int):
             window = words(codes, at, at + min_words)
             whole = owner[at] == owner[at + min_words - 1]
             at, anchor, window = at[whole], anchor[whole], window[whole]
-            doc = np.array([d for d, _ in part], np.int64)[owner[at]]
+            doc = np.array([d for d, *_ in part], np.int64)[owner[at]]
+            key = np.array([k for _, k, _ in part], np.int32)[owner[at]]
             start = at - head[owner[at]]
             later = _not_first(np.argsort(window, kind="stable"), [window], doc, start)
             if later.any():
-                yield from _by_bucket(doc[later], start[later])
+                yield _span_rows(doc[later], key[later], start[later], min_words, buckets)
             keep = ~later
-            at, anchor, window, doc, start = (x[keep] for x in (at, anchor, window, doc, start))
+            at, anchor, window, doc, key, start = (x[keep] for x in (at, anchor, window, doc, key, start))
             if not len(at):
                 return
             new = np.ones(len(at), bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)
             first = np.flatnonzero(new)
             runs = np.empty(len(first), _RUN)
-            runs["anchor"], runs["doc"], runs["start"] = grams[anchor[first]], doc[first], start[first]
+            runs["anchor"], runs["doc"], runs["key"], runs["start"] = grams[anchor[first]], doc[first], key[first], start[first]
             runs["n"] = np.diff(np.append(first, len(at)))
             bucket = (runs["anchor"] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            runs, bucket = runs[order], bucket[order]
-            rest = np.repeat(first[order] - np.append(0, np.cumsum(runs["n"])[:-1]), runs["n"])
-            tails = window[rest + np.arange(len(at))].view(np.uint8).reshape(-1, 8)[:, :6]
-            used, cut = np.unique(bucket, return_index=True)
-            ends = np.append(0, np.cumsum(runs["n"]))
-            cut = np.append(cut, len(runs))
-            data = [len(runs[a:b]).to_bytes(4, "little")
-                    + b"".join(runs[a:b][f].tobytes() for f in _RUN.names) + tails[ends[a]:ends[b]].tobytes()
-                    for a, b in zip(cut[:-1], cut[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.nulls(len(used), pa.int64()), pa.array(data, pa.binary())],
-                schema=_SEEDS)
-
-        def _by_bucket(doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
-            order = np.lexsort((start, doc))  # a document given twice runs through its starts twice
-            rows = _span_rows(doc[order], start[order], min_words, 0, _SEEDS)
-            spread = pa.array(rows["doc_id"].to_numpy() % buckets, pa.int32())
-            yield pa.RecordBatch.from_arrays([spread, rows["doc_id"], rows["data"]], schema=_SEEDS)
+            yield _run_rows(runs, window.view(np.uint8).reshape(-1, 8)[:, :6], bucket)
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), binary_values(batch["text"])):
-                part.append((doc, text))
+            for doc, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
+                text = text.as_py()
+                part.append((doc, key, text))
                 size += len(text)
                 if size >= PART_BYTES:
                     yield from seeds()
@@ -186,10 +191,14 @@ def _seed(min_words: int, anchor_words: int, buckets: int):
     return run
 
 
-def _extend(min_words: int):
-    """Compare the windows of each bucket and mark all that start earlier somewhere."""
+def _extend(min_words: int, buckets: int, slice_bytes: float):
+    """Compare the windows of each bucket and mark all that start earlier somewhere.
+
+    Spans that are settled already pass through. A bucket of more than ``slice_bytes`` is compared slice
+    by slice; what is first in its slice is dealt out again, by its hash.
+    """
 
-    def repeats(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def repeats(packed: list[bytes], sliced: bool) -> Iterator[pa.RecordBatch]:
         runs, tails = [], []
         for data in packed:
             n, at = int.from_bytes(data[:4], "little"), 4
@@ -200,40 +209,45 @@ def _extend(min_words: int):
             runs.append(part)
             tails.append(np.frombuffer(data, np.uint8, offset=at).reshape(-1, 6))
         run, tail = np.concatenate(runs), np.concatenate(tails)
-        _, which, seen = np.unique(run["anchor"], return_inverse=True, return_counts=True)
-        shared = seen[which] > 1  # windows on an anchor that occurs once repeat nowhere
-        tail, n = tail[np.repeat(shared, run["n"])], run["n"][shared]
-        run = run[shared]
+        if not sliced:
+            _, which, seen = np.unique(run["anchor"], return_inverse=True, return_counts=True)
+            shared = seen[which] > 1  # windows on an anchor that occurs once repeat nowhere
+            tail, run = tail[np.repeat(shared, run["n"])], run[shared]
         if not len(run):
             return
-        step = np.arange(len(tail)) - np.repeat(np.append(0, np.cumsum(n)[:-1]), n)
-        doc, start, anchor = (np.repeat(run[f], n) for f in ("doc", "start", "anchor"))
-        start = start + step
+        n = run["n"]
+        start = np.repeat(run["start"] - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(len(tail))
+        doc, key, anchor = (np.repeat(run[f], n) for f in ("doc", "key", "anchor"))
         window = np.zeros((len(tail), 8), np.uint8)
         window[:, :6] = tail
         window = window.view("<u8").ravel()
         later = _not_first(np.lexsort((start, doc, window, anchor)), [anchor, window], doc, start)
-        doc, start = doc[later], start[later]
-        if len(doc):
-            order = np.lexsort((start, doc))
-            yield _span_rows(doc[order], start[order], min_words, None, _REPEATS)
+        if later.any():
+            yield _span_rows(doc[later], key[later], start[later], min_words, buckets)
+        if sliced:
+            left = np.ones((~later).sum(), _RUN)
+            for f, values in (("anchor", anchor), ("doc", doc), ("key", key), ("start", start)):
+                left[f] = values[~later]
+            yield _run_rows(left, tail[~later], (window[~later] % np.uint64(buckets)).astype(np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed: list[bytes] = []
-        current = None
+        current, size, sliced = None, 0, False
         for batch in batches:
-            settled = batch.filter(batch["doc_id"].is_valid())
-            if settled.num_rows:
-                yield settled.select(["doc_id", "data"])
-            rows = batch.filter(batch["doc_id"].is_null())
-            for bucket, data in zip(rows["bucket"].to_pylist(), rows["data"].to_pylist()):
-                if bucket != current and packed:
-                    yield from repeats(packed)
-                    packed = []
+            settled = pc.indices_nonzero(batch["doc_id"].is_valid())
+            if len(settled):
+                yield batch.take(settled)
+            for at in pc.indices_nonzero(batch["doc_id"].is_null()).to_pylist():
+                bucket = batch["bucket"][at].as_py()
+                if packed and (bucket != current or size >= slice_bytes):
+                    sliced = sliced or bucket == current
+                    yield from repeats(packed, sliced)
+                    packed, size, sliced = [], 0, sliced and bucket == current
                 current = bucket
-                packed.append(data)
+                packed.append(batch["data"][at].as_py())
+                size += len(packed[-1])
         if packed:
-            yield from repeats(packed)
+            yield from repeats(packed, sliced)
 
     return run
 
@@ -243,20 +257,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS,
     """Where documents (``doc_id``, ``text``) repeat what starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Returns
-    ``doc_id`` and ``spans``, a list of packed (first word, end word) pairs as 4-byte numbers,
-    counted in words and possibly overlapping, for documents that have any.
+    ``doc_id``, ``text_key`` (a checksum of the text) and ``spans``, a list of packed (first word, end
+    word) pairs as 4-byte numbers, counted in words and possibly overlapping, for texts that have any.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
     spark = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), as_bytes(F.col("text")).alias("text"))
-    seeds = texts.mapInArrow(_seed(min_words, anchor_words, buckets),
-                             "bucket int, doc_id long, data binary")
-    found = seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _extend(min_words), "doc_id long, data binary")
-    return found.groupBy("doc_id").agg(F.collect_list("data").alias("spans"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    found = texts.mapInArrow(_seed(min_words, anchor_words, buckets), _SEEDS_DDL)
+    for slice_bytes in (SLICE_BYTES, math.inf):
+        found = found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            _extend(min_words, buckets, slice_bytes), _SEEDS_DDL)
+    return found.groupBy("doc_id", "text_key").agg(F.collect_list("data").alias("spans"))
 
 
 @F.arrow_udf(T.StructType().add("text", "string").add("n_words", "long").add("n_removed", "long"))
@@ -295,13 +309,13 @@ def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int =
 
     Every input row comes back with all its columns. Null texts stay null and have no words; a
     text that is a repeat as a whole becomes empty. Rows without an id are left as they are.
-    Rows that share an id are one document given twice: neither is a repeat of the other.
+    Equal rows that share an id are one document given twice: neither is a repeat of the other.
+    Different texts that share an id are judged each by itself.
     """
     spans, cut = free_name(docs.columns, "spans"), free_name(docs.columns, "cut")
-    key = free_name(docs.columns, "repeat_id")
-    found = repeated_passages(docs, min_words, anchor_words).select(
-        F.col("doc_id").alias(key), F.col("spans").alias(spans))
-    joined = docs.join(found, F.col("doc_id") == F.col(key), "left").withColumn(
+    doc, text = free_name(docs.columns, "repeat_id"), free_name(docs.columns, "repeat_text")
+    found = repeated_passages(docs, min_words, anchor_words).toDF(doc, text, spans)
+    joined = docs.join(found, (F.col("doc_id") == F.col(doc)) & (F.hash("text") == F.col(text)), "left").withColumn(
         cut, _cut(F.col("text").cast("binary"), F.col(spans)))
     columns = [F.col(f"{cut}.text").alias(c) if c.lower() == "text" else F.col(f"`{c}`")
                for c in docs.columns]

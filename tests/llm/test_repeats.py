@@ -45,9 +45,10 @@ def corpus():
     return dict(enumerate(rows))
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 21, 500])
-def test_removed_words_equal_all_windows(spark, monkeypatch, part_bytes):
+@pytest.mark.parametrize("part_bytes, slice_bytes", [(1 << 21, 1 << 24), (500, 1 << 24), (500, 1000), (500, 1)])
+def test_removed_words_equal_all_windows(spark, monkeypatch, part_bytes, slice_bytes):
     monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(repeats, "SLICE_BYTES", slice_bytes)
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "a", 2) for i, t in rows.items()],
                                  "doc_id long, text string, spans string, n_words int").repartition(5)
@@ -73,10 +74,17 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id(spark):
+    a, b = (" ".join(f"{k}{i}" for i in range(30)) for k in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b + " end")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in repeats.cut_repeats(docs).collect()) == [(1, a), (2, ""), (2, b), (3, "end")]
+
+
 def test_spans_of_a_document_given_twice_in_one_part():
     a, b, c = (" ".join(f"{k}{i}" for i in range(25)) for k in "abc")
     rows = [(1, a), (2, c), (9, f"{a} {b} {c}"), (9, f"{a} {b} {c}")]
-    part = pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows]), pa.array([t.encode() for _, t in rows])], names=["doc_id", "text"])
+    part = pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows]), pa.array([hash(t) % 99 for _, t in rows], pa.int32()),
+                                        pa.array([t.encode() for _, t in rows])], names=["doc_id", "text_key", "text"])
     found = [r for batch in repeats._seed(20, 8, 1)(iter([part])) for r in batch.to_pylist() if r["doc_id"] is not None]
     spans = [(r["doc_id"], np.frombuffer(r["data"], "<i4").reshape(-1, 2).tolist()) for r in found]
     assert spans == [(9, [[0, 25], [50, 75]])]
