@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from riskloom import presets
 from riskloom.functions import columns as C
 
 
+# Characters of policy text that may travel with the query plan.
+MAX_PLAN_TEXT = 1_000_000
+
+
 def policy_bands(loans: DataFrame) -> DataFrame:
     """Per loan: bands for debt burden, rate, utilisation, loan size, derogatory marks and
     the score floor of its grade. A null input gives a null band."""
@@ -54,9 +60,43 @@ def clean_corpus(documents: DataFrame) -> DataFrame:
     return documents.select("name", text.alias("text"), F.char_length(text).cast("int").alias("n_chars"))
 
 
+def _hits(names: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Policies (name) whose keywords lie in the lower-cased factor names ``f``."""
+    # All substrings of the short names, so that keywords are found by an equality join.
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.length("f") + 1), lambda start: F.transform(
+        F.sequence(F.lit(0), F.length("f") + 1 - start), lambda n: F.substring("f", start, n))))
+    return (names.select("f", F.explode(F.array_distinct(parts)).alias("keyword"))
+            .join(keywords, "keyword").select("f", F.col("doc_name").alias("name")))
+
+
+def _policies_of(df: DataFrame, names: Sequence[str], keywords: DataFrame, documents: DataFrame, general: str,
+                 missing_text: str) -> tuple[dict[str, list[str]], dict[str, str]] | None:
+    """The policies of each lower-cased name, and the section of each policy; None if the texts are long."""
+    lowered = df.sparkSession.createDataFrame([(n,) for n in sorted({n.lower() for n in names})], "f string")
+    matches: dict[str, list[str]] = {}
+    for r in _hits(lowered, keywords).distinct().collect():
+        matches.setdefault(r["f"], []).append(r["name"])
+    wanted = sorted({general, *(name for found in matches.values() for name in found)})
+    texts = documents.where(F.col("name").isin(wanted))
+    if (texts.agg(F.sum(F.length("text"))).first()[0] or 0) > MAX_PLAN_TEXT:
+        return None
+    known = {r["name"]: r["text"] for r in clean_corpus(texts).select("name", "text").collect()}
+    return matches, {name: f"--- {name} ---\n{missing_text if known.get(name) is None else known[name]}" for name in wanted}
+
+
+def _attached(df: DataFrame, factors: Column, matches: dict[str, list[str]], sections: dict[str, str], general: str) -> DataFrame:
+    of_name = F.create_map(*[x for f, found in matches.items() for x in (F.lit(f), F.array(*map(F.lit, found)))]) \
+        if matches else F.create_map().cast("map<string,array<string>>")
+    section = F.create_map(*[F.lit(x) for pair in sections.items() for x in pair])
+    found = F.array_sort(F.array_distinct(F.flatten(F.transform(factors, lambda f: F.coalesce(
+        F.try_element_at(of_name, F.lower(f)), F.array().cast("array<string>"))))))
+    return df.withColumn("documents", F.when(F.size(found) > 0, found).when(factors.isNotNull(), F.array(F.lit(general)))).withColumn(
+        "policy_text", F.array_join(F.transform("documents", lambda name: F.element_at(section, name)), "\n\n"))
+
+
 def with_policies(df: DataFrame, factors: Column, keywords: DataFrame, documents: DataFrame,
-                  general: str = presets.GENERAL_POLICY,
-                  missing_text: str = presets.MISSING_POLICY_TEXT) -> DataFrame:
+                  general: str = presets.GENERAL_POLICY, missing_text: str = presets.MISSING_POLICY_TEXT,
+                  names: Sequence[str] = ()) -> DataFrame:
     """Add ``documents`` and ``policy_text``, the policies that apply to a list of factor names.
 
     A document matches when one of its keywords is a substring of a lower-cased factor.
@@ -64,16 +104,18 @@ def with_policies(df: DataFrame, factors: Column, keywords: DataFrame, documents
     section is ``--- name ---``, a newline and the stripped text (or a placeholder when the
     document is absent); sections are separated by a blank line. Rows whose list is null get nulls.
 
-    Many rows share few lists, so policies are looked up once for each distinct list.
+    With ``names``, all names that factors can have, their policies are looked up beforehand, and rows are
+    neither read twice nor shuffled. Without them, or where the texts are long, policies are looked up
+    once for each distinct list.
     """
+    if names:
+        found = _policies_of(df, names, keywords, documents, general, missing_text)
+        if found:
+            return _attached(df, factors, *found, general)
     df = df.withColumn("_factors", factors)
     lists = df.where(F.col("_factors").isNotNull()).select("_factors").distinct()
     words = lists.select("_factors", F.explode("_factors").alias("factor")).select("_factors", F.lower("factor").alias("f"))
-    # All substrings of the short names, so that keywords are found by an equality join.
-    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.length("f") + 1), lambda start: F.transform(
-        F.sequence(F.lit(0), F.length("f") + 1 - start), lambda n: F.substring("f", start, n))))
-    hits = (words.select("f").distinct().select("f", F.explode(F.array_distinct(parts)).alias("keyword"))
-            .join(keywords, "keyword").select("f", F.col("doc_name").alias("name")))
+    hits = _hits(words.select("f").distinct(), keywords)
     named = (lists.join(words.join(hits, "f").select("_factors", "name").distinct(), "_factors", "left")
              .select("_factors", F.coalesce("name", F.lit(general)).alias("name")))
     text = F.coalesce("text", F.lit(missing_text))

@@ -86,7 +86,7 @@ def policy_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching lending-policy texts for each explained score, keyed by its top factors."""
     explained = explain_frame(_requests(spark, data_dir))
     found = policy.with_policies(explained, F.col("contributions.feature"), table(spark, data_dir, "policy_keywords"),
-                                 table(spark, data_dir, "policy_documents"))
+                                 table(spark, data_dir, "policy_documents"), names=presets.SERVING_FEATURES)
     return found.select(*KEEP, "documents", "policy_text")
 
 

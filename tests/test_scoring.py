@@ -116,21 +116,24 @@ def test_training_serving_parity(spark, sf_small):
     assert all(r["rows_compared"] > 0 and r["rows_differing"] == 0 for r in rows.values())
 
 
-def test_policy_lookup_rules(spark):
+@pytest.mark.parametrize("names, most_text", [((), 10 ** 6), (["dti", "Grade_E", "loan_amnt", "home_ownership"], 10 ** 6), (["dti"], 5)])
+def test_policy_lookup_rules(spark, monkeypatch, names, most_text):
     from riskloom.operators import policy
 
+    monkeypatch.setattr(policy, "MAX_PLAN_TEXT", most_text)
     # Made-up keyword map and policy texts for the test.
     keywords = spark.createDataFrame([("dti", "debt_policy.txt"), ("grade", "grade_policy.txt"),
                                       ("home_ownership", "collateral_policy.txt")], "keyword string, doc_name string")
     docs = spark.createDataFrame([("debt_policy.txt", "  Debt rule.\n"), ("grade_policy.txt", "Grade rule."),
                                   ("general_lending_policy.txt", "General rule.")], "name string, text string")
-    rows = spark.createDataFrame([(["dti", "Grade_E", "dti"],), (["loan_amnt"],), (["home_ownership"],)],
+    rows = spark.createDataFrame([(["dti", "Grade_E", "dti"],), (["loan_amnt"],), (["home_ownership"],), (None,)],
                                  "factors array<string>")
     rows = rows.withColumn("i", F.monotonically_increasing_id())
-    found = policy.with_policies(rows, F.col("factors"), keywords, docs)
+    found = policy.with_policies(rows, F.col("factors"), keywords, docs, names=names)
     out = found.orderBy("i").select(F.col("documents").alias("n"), F.col("policy_text").alias("t")).collect()
     assert out[0]["n"] == ["debt_policy.txt", "grade_policy.txt"]
     assert out[0]["t"] == "--- debt_policy.txt ---\nDebt rule.\n\n--- grade_policy.txt ---\nGrade rule."
     assert out[1]["n"] == ["general_lending_policy.txt"] and out[1]["t"].endswith("General rule.")
     assert out[2]["t"] == ("--- collateral_policy.txt ---\n"
                            "[Policy document not available. Apply standard lending guidelines.]")
+    assert out[3]["n"] is None and out[3]["t"] is None
