@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
@@ -147,18 +148,51 @@ def fit_vocabulary(df: DataFrame) -> dict[str, list[str]]:
 def fit_feature_spec(raw: DataFrame, as_of: _dt.date = presets.AS_OF,
                      threshold: float = presets.SPARSE_NULL_THRESHOLD) -> FeatureSpec:
     """Fit the spec on raw loans: null rule over all rows, vocabularies over resolved rows."""
-    dropped = cleaning.sparse_columns(raw, threshold)
+    return feature_spec(raw, cleaning.sparse_columns(raw, threshold), fit_vocabulary(cleaning.filter_resolved(raw)), as_of)
+
+
+def feature_spec(raw: DataFrame, dropped: list[str], vocabulary: dict[str, list[str]], as_of: _dt.date) -> FeatureSpec:
+    """The spec of raw loans whose sparse columns and category values are known."""
     lost = [c for c in NEEDED_COLUMNS if c in dropped]
     if lost:
-        raise ValueError(f"needed columns dropped by the null rule (> {threshold:.0%} null): {lost}")
+        raise ValueError(f"needed columns dropped by the null rule: {lost}")
     kept = raw.drop(*dropped)
-    vocab = fit_vocabulary(cleaning.filter_resolved(kept))
     numeric = [f.name for f in kept.schema.fields
                if f.name not in presets.REDUNDANT_COLUMNS and f.name not in presets.CATEGORICAL_COLUMNS]
     has_age = "earliest_cr_line" in kept.columns
     engineered = [e for e in presets.ENGINEERED_FEATURES if has_age or e != "credit_age_years"]
     return FeatureSpec(as_of=as_of, dropped=dropped, numeric=numeric, engineered=engineered,
-                       vocabulary=vocab, has_credit_age=has_age)
+                       vocabulary={c: v for c, v in vocabulary.items() if c in kept.columns}, has_credit_age=has_age)
+
+
+FILE_STATS_SCHEMA = "source_file string, n_rows long, nulls map<string,long>, vocabulary map<string,array<string>>"
+
+
+def file_stats(raw: DataFrame, source_file: str) -> DataFrame:
+    """What the spec depends on, for each value of the column ``source_file``; additive over files.
+
+    One scan gives the row count, the nulls of each column and the category values of resolved rows.
+    """
+    fields = [f for f in raw.schema.fields if f.name != source_file]
+    nulls = [x for f in fields for x in (F.lit(f.name), F.count_if(C.is_missing(f"`{f.name}`", f.dataType)))]
+    resolved = cleaning.resolved_condition()
+    values = [x for c, e in normalized_categories(raw).items()
+              for x in (F.lit(c), F.collect_set(F.when(resolved, e.cast("string"))))]
+    return raw.groupBy(F.col(source_file).alias("source_file")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.create_map(*nulls).alias("nulls"), F.create_map(*values).alias("vocabulary"))
+
+
+def merge_file_stats(stats: DataFrame, columns: Sequence[str],
+                     threshold: float = presets.SPARSE_NULL_THRESHOLD) -> tuple[list[str], dict[str, list[str]]]:
+    """The sparse columns and sorted category values of all files together."""
+    n_rows = stats.agg(F.sum("n_rows")).first()[0] or 0
+    nulls = {r["key"]: r["n"] for r in stats.select(F.explode("nulls")).groupBy("key").agg(F.sum("value").alias("n")).collect()}
+    found = stats.select(F.explode("vocabulary")).select("key", F.explode("value").alias("value")).distinct().collect()
+    vocabulary: dict[str, list[str]] = {c: [] for c in presets.CATEGORICAL_COLUMNS if c in columns}
+    for r in found:
+        vocabulary[r["key"]].append(r["value"])
+    dropped = [c for c in columns if n_rows and nulls[c] / n_rows > threshold]
+    return dropped, {c: sorted(values) for c, values in vocabulary.items()}
 
 
 def engineered_columns(df: DataFrame, spec: FeatureSpec) -> list:

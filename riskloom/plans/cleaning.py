@@ -2,7 +2,7 @@
 
 Row-level jobs are single projections or filters (narrow, no shuffle). The null rule and
 the vocabularies are two small aggregates. ``preprocess_loans`` writes the clean training
-table and its feature spec to the working area, overwriting earlier copies.
+table and its feature spec to the working area, a partition for each input file.
 """
 
 from __future__ import annotations

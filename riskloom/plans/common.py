@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom import presets
 from riskloom.operators import features
-from riskloom.session import files_fingerprint, spread, table_exists, work_path
+from riskloom.session import files_fingerprint, path_exists, spread, table_exists, work_path
 from riskloom.sources.tables import read_table, table_path
 
 
@@ -23,32 +26,76 @@ def loans_key(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_O
     return hashlib.sha1(f"{data_dir.rstrip('/')}|{as_of.isoformat()}|{files}".encode()).hexdigest()[:16]
 
 
-def clean_paths(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_OF) -> tuple[str, str]:
-    """Where the clean table and its spec live in the working area."""
-    base = work_path(spark, "clean", loans_key(spark, data_dir, as_of))
-    return base + "/table", base + "/spec"
+SOURCE_FILE = "source_file"
+
+
+def _by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw loans with a name for the file that holds each row: it changes when the file does."""
+    meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    raw = read_table(spark, data_dir, "loans")
+    return raw.select("*", F.concat(F.lit("f"), F.hex(F.xxhash64(*meta))).alias(SOURCE_FILE))
+
+
+def _known(spark: SparkSession, path: str) -> set[str]:
+    """The source files that a table covers. A partition appears only once it is whole."""
+    if not path_exists(spark, path):
+        return set()
+    found = spark.read.schema(f"{SOURCE_FILE} string").parquet(path)
+    return {r[SOURCE_FILE] for r in found.distinct().collect()}
 
 
 def build_clean_loans(spark: SparkSession, data_dir: str,
                       as_of: _dt.date = presets.AS_OF) -> tuple[DataFrame, features.FeatureSpec]:
-    """Clean the raw loans, write the table and its spec (overwriting) and read them back.
+    """Bring the clean table and its spec up to date with the raw loans and read them back.
+
+    The table has a partition for each file of loans, and so do the counts that the spec depends on. Only
+    files without them are read: one more export costs the cleaning of that export. If it changes the
+    spec (a column becomes sparse, a category gets a new value), all files are cleaned anew, under the
+    name of the new spec. Earlier tables stay readable.
 
     Reading the written table back cuts the lineage: later jobs scan Parquet instead of
     re-running the cleaning plan, and a lost executor costs one file split, not the plan.
     """
-    raw = read_table(spark, data_dir, "loans")
-    spec = features.fit_feature_spec(raw, as_of)
-    clean = features.apply_feature_spec(spread(raw), spec)
-    table_path, spec_path = clean_paths(spark, data_dir, as_of)
-    clean.write.mode("overwrite").parquet(table_path)
-    spec.save(spark, spec_path)
-    return spark.read.parquet(table_path), spec
-
-
-def clean_loans(spark: SparkSession, data_dir: str,
-                as_of: _dt.date = presets.AS_OF) -> tuple[DataFrame, features.FeatureSpec]:
-    """The clean table and spec, built once per input folder and reference date."""
-    table_path, spec_path = clean_paths(spark, data_dir, as_of)
-    if table_exists(spark, table_path) and table_exists(spark, spec_path):
-        return spark.read.parquet(table_path), features.FeatureSpec.load(spark, spec_path)
-    return build_clean_loans(spark, data_dir, as_of)
+    raw = _by_file(spark, data_dir)
+    columns = [c for c in raw.columns if c != SOURCE_FILE]
+    files = {r[SOURCE_FILE] for r in raw.select(SOURCE_FILE).distinct().collect()}
+    store = work_path(spark, "clean", hashlib.sha1(f"{data_dir.rstrip('/')}|{columns}".encode()).hexdigest()[:16])
+
+    new = files - _known(spark, store + "/stats")
+    if new:
+        features.file_stats(raw.where(F.col(SOURCE_FILE).isin(new)), SOURCE_FILE).write.mode("append").parquet(store + "/stats")
+    stats = spark.read.schema(features.FILE_STATS_SCHEMA).parquet(store + "/stats") if files else \
+        spark.createDataFrame([], features.FILE_STATS_SCHEMA)
+    stats = stats.where(F.col(SOURCE_FILE).isin(files)).dropDuplicates([SOURCE_FILE])
+    spec = features.feature_spec(raw.drop(SOURCE_FILE), *features.merge_file_stats(stats, columns), as_of)
+
+    path = f"{store}/{hashlib.sha1(spec.to_json().encode()).hexdigest()[:16]}"
+    clean = features.apply_feature_spec(raw, spec, carry=(*CARRIED, SOURCE_FILE))
+    new = files - _known(spark, path)
+    if new:
+        (features.apply_feature_spec(spread(raw.where(F.col(SOURCE_FILE).isin(new))), spec, carry=(*CARRIED, SOURCE_FILE))
+         .write.partitionBy(SOURCE_FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+    made = work_path(spark, "clean", loans_key(spark, data_dir, as_of))
+    spark.createDataFrame([(spec.to_json(), path, clean.schema.json(), sorted(files))],
+                          "spec string, path string, schema string, files array<string>").write.mode("overwrite").parquet(made)
+    return _read_clean(spark, made)
+
+
+# Kept beside the clean columns for jobs that compare loans by their month of issue.
+CARRIED = ("issue_d",)
+
+
+def _read_clean(spark: SparkSession, made: str, carried: bool = False) -> tuple[DataFrame, features.FeatureSpec]:
+    row = spark.read.parquet(made).first()
+    table_ = spark.read.schema(T.StructType.fromJson(json.loads(row["schema"]))).parquet(row["path"])
+    table_ = table_.where(F.col(SOURCE_FILE).isin(row["files"])).drop(SOURCE_FILE, *(() if carried else CARRIED))
+    return table_, features.FeatureSpec.from_json(row["spec"])
+
+
+def clean_loans(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_OF,
+                carried: bool = False) -> tuple[DataFrame, features.FeatureSpec]:
+    """The clean table and spec, built once for the loans as they are; with ``carried``, ``issue_d`` too."""
+    made = work_path(spark, "clean", loans_key(spark, data_dir, as_of))
+    if not table_exists(spark, made):
+        build_clean_loans(spark, data_dir, as_of)
+    return _read_clean(spark, made, carried)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import quantiles, scoring
-from riskloom.plans import cleaning, ingestion, sampling
+from riskloom.operators import features, quantiles, scoring
+from riskloom.plans import cleaning, common, ingestion, sampling
+from riskloom.session import work_path
 from riskloom.sources import files
 
 
@@ -21,6 +25,38 @@ def test_clean_table_and_split_follow_the_loans(spark, sf_small, tmp_path):
     assert first.count() == before
 
 
+def test_a_new_file_is_cleaned_alone(spark, sf_small, tmp_path):
+    """Only a file that changes a vocabulary makes the others be cleaned again."""
+    loans = spark.read.parquet(f"{sf_small}/loans.parquet")
+    path = str(tmp_path / "loans.parquet")
+
+    def written() -> tuple[str, dict[str, float]]:
+        spec = spark.read.parquet(work_path(spark, "clean", common.loans_key(spark, str(tmp_path)))).first()
+        return spec["path"], {f: os.path.getmtime(f) for f in glob.glob(f"{spec['path'].removeprefix('file:')}/source_file=*/*.parquet")}
+
+    def expected():
+        raw = spark.read.parquet(path)
+        return features.preprocess(raw)
+
+    loans.where("id % 2 = 0").coalesce(1).write.parquet(path)
+    common.clean_loans(spark, str(tmp_path))
+    table, files = written()
+    loans.where("id % 2 = 1").coalesce(1).write.mode("append").parquet(path)
+    clean, spec = common.clean_loans(spark, str(tmp_path))
+    same_table, more = written()
+    assert same_table == table and len(more) > len(files) and files.items() <= more.items()
+    rows, fitted = expected()
+    assert spec == fitted and clean.columns == rows.columns
+    assert clean.exceptAll(rows).isEmpty() and rows.exceptAll(clean).isEmpty()
+
+    # Made up: a purpose that no other loan has.
+    loans.where("loan_status = 'Fully Paid'").limit(5).withColumn("purpose", F.lit("zeppelin")).write.mode("append").parquet(path)
+    clean, spec = common.clean_loans(spark, str(tmp_path))
+    assert written()[0] != table and "purpose_zeppelin" in clean.columns
+    rows, fitted = expected()
+    assert spec == fitted and clean.count() == rows.count()
+
+
 def test_samples_stay_when_the_clean_table_is_written_anew(spark, sf_small):
     cleaning.preprocess_loans(spark, sf_small)
     first = sampling.sample_rows(spark, sf_small, n=50).collect()
