@@ -27,7 +27,7 @@ MAX_REPEATS = 2
 ORDER_GROUPS = 1024
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
-# The library's hypergeometric draw takes up to this many blocks; above, halves get their mean.
+# NumPy's hypergeometric draw takes up to this many blocks.
 _DRAW_LIMIT = 10**9
 
 _WORD = np.ones(256, dtype=np.int8)
@@ -103,16 +103,42 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIG
 
 def _split(counts: np.ndarray, take: int, seed: Sequence[int]) -> np.ndarray:
     """How many of ``take`` blocks, drawn from all sources together, come from each source."""
+    rng = np.random.default_rng(seed)
     if counts.sum() < _DRAW_LIMIT:
-        return np.random.default_rng(seed).multivariate_hypergeometric(counts, take, method="marginals")
-    exact = counts * (take / counts.sum())
-    left = np.floor(exact).astype(np.int64)
-    left[np.argsort(left - exact, kind="stable")[:take - left.sum()]] += 1
+        return rng.multivariate_hypergeometric(counts, take, method="marginals")
+    left, rest = np.zeros(len(counts), np.int64), int(counts.sum())
+    for i, n in enumerate(counts.tolist()):
+        rest -= n
+        left[i] = _draw(n, rest, take, rng)
+        take -= int(left[i])
     return left
 
 
-def deal(source: np.ndarray, rank: np.ndarray, quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """The shard of each block, given as source number and rank in that source's order."""
+def _draw(own: int, others: int, take: int, rng: np.random.Generator) -> int:
+    """How many of ``take`` blocks come from a source, by inverting the hypergeometric distribution.
+
+    All numbers within 12 standard deviations of the mean are weighed; a double holds no smaller chance.
+    """
+    total = own + others
+    if not take or not own or not others:
+        return min(take, own)
+    mean = take * own / total
+    spread = 12 * (mean * (others / total) * ((total - take) / max(1, total - 1))) ** 0.5 + 12
+    low, high = max(0, take - others, int(mean - spread)), min(own, take, int(mean + spread))
+    k = np.arange(low, high, dtype=float)
+    steps = np.log((own - k) / (k + 1)) + np.log((take - k) / (others - take + k + 1))
+    weight = np.append(0.0, np.cumsum(steps))
+    chance = np.cumsum(np.exp(weight - weight.max()))
+    return low + int(np.searchsorted(chance, rng.random() * chance[-1], side="right"))
+
+
+def deal(source: np.ndarray, rank: np.ndarray, quotas: np.ndarray, shards: int, seed: int,
+         known: dict[tuple[int, int], np.ndarray] | None = None) -> np.ndarray:
+    """The shard of each block, given as source number and rank in that source's order.
+
+    ``known`` keeps the draws of large nodes from one call to the next.
+    """
+    known = {} if known is None else known
     out = np.empty(len(rank), np.int64)
     total = int(quotas.sum())
     todo = [(0, shards, quotas, np.arange(len(rank)), rank)]
@@ -123,7 +149,11 @@ def deal(source: np.ndarray, rank: np.ndarray, quotas: np.ndarray, shards: int,
             continue
         middle = (low + high) // 2
         take = total * middle // shards - total * low // shards
-        left = _split(counts, take, [seed, low, high])
+        left = known.get((low, high))
+        if left is None:
+            left = _split(counts, take, [seed, low, high])
+            if counts.sum() >= _DRAW_LIMIT:
+                known[low, high] = left
         goes_left = place < left[source[rows]]
         for part, a, b, n, shift in ((goes_left, low, middle, left, 0),
                                      (~goes_left, middle, high, counts - left, left)):
@@ -180,8 +210,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     shards = max(1, -(-int(quotas.sum()) // SHARD_BLOCKS))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            shard = deal(batch["number"].to_numpy(), batch["rank"].to_numpy(), quotas, shards, seed)
+            shard = deal(batch["number"].to_numpy(), batch["rank"].to_numpy(), quotas, shards, seed, known)
             yield pa.RecordBatch.from_arrays([pa.array(shard), *batch.columns],
                                              names=["shard", *batch.schema.names])
 

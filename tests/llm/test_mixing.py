@@ -60,7 +60,8 @@ def test_splitting_tree_deals_exact_quotas():
 
 def test_splits_above_the_draw_limit_stay_exact():
     left = mixing._split(np.array([3 * 10**9, 10**9 + 1]), 2 * 10**9, [1])
-    assert left.sum() == 2 * 10**9 and abs(left[0] - 1.5 * 10**9) < 2
+    # A random draw with a standard deviation of about 14,000.
+    assert left.sum() == 2 * 10**9 and 0 < abs(left[0] - 1.5 * 10**9) < 100_000
 
 
 def test_texts_of_fully_taken_documents_come_back(spark, monkeypatch):
@@ -82,3 +83,20 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z")], "doc_id long, source string, text string")
     assert [(r.doc_id, r.words) for r in mixing.plan_mix(docs, share=1.0)[0].collect()] == [(1, 2)]
     assert mixing.mixed_text(docs.limit(0)).count() == 0
+
+
+def test_large_draws_follow_the_hypergeometric_distribution(monkeypatch):
+    counts, take = np.array([300, 0, 500, 200]), 400
+    small = np.array([mixing._split(counts, take, [1, i]) for i in range(4000)])
+    monkeypatch.setattr(mixing, "_DRAW_LIMIT", 1)
+    large = np.array([mixing._split(counts, take, [2, i]) for i in range(4000)])
+    assert (large.sum(axis=1) == take).all() and (large <= counts).all() and (large >= 0).all()
+    assert large.mean(axis=0) == pytest.approx(small.mean(axis=0), abs=0.6)
+    assert large.std(axis=0) == pytest.approx(small.std(axis=0), rel=0.08)
+
+
+def test_a_draw_from_more_blocks_than_numpy_takes():
+    counts = np.array([10 ** 11, 3 * 10 ** 11, 7])
+    left = mixing._split(counts, 2 * 10 ** 11 + 3, [4, 0, 9])
+    assert left.sum() == 2 * 10 ** 11 + 3 and (left <= counts).all()
+    assert 0 < abs(left[0] - 5 * 10 ** 10) < 10 ** 6
