@@ -168,26 +168,46 @@ def _bracketed(values: DataFrame, by: Sequence[str], brackets: dict[tuple, list[
         return {}
     spark = values.sparkSession
     keys = [*by, "column"]
-    schema = T.StructType([*values.select(*keys).schema, T.StructField("_bid", T.IntegerType()),
-                           T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
-    table = spark.createDataFrame([(*key, i, lo, hi) for i, (key, lo, hi) in enumerate(brackets)], schema)
-    inside = F.when(F.col("v") >= F.col("_lo"), F.col("v"))
+    # Brackets that overlap are merged, so that a value lies in one at most.
+    merged: dict[tuple, list[list]] = {}
+    for (key, lo, hi), ranks in sorted(brackets.items(), key=lambda b: b[0][1:]):
+        own = merged.setdefault(key, [])
+        if own and lo <= own[-1][1]:
+            own[-1][1] = max(own[-1][1], hi)
+            own[-1][2].update(ranks)
+        else:
+            own.append([lo, hi, set(ranks)])
+    rows, slots = [], 0
+    for key, own in merged.items():
+        rows.append((*key, slots, [lo for lo, _, _ in own], [hi for _, hi, _ in own]))
+        slots += len(own) + 1  # slot 0 holds what lies below all brackets
+    doubles = T.ArrayType(T.DoubleType())
+    table = spark.createDataFrame(rows, T.StructType([
+        *values.select(*keys).schema, T.StructField("_first", T.IntegerType()), T.StructField("_los", doubles), T.StructField("_his", doubles)]))
+    slot = F.size(F.filter("_los", lambda lo: lo <= F.col("v")))
     path = fresh_work_path(spark, "quantiles")
-    (values.join(F.broadcast(table), _key_cond(values, table, keys)).where("v <= _hi")
-     .groupBy(F.col("_bid").alias("column"), inside.alias("v")).agg(F.sum("c").alias("c")).write.parquet(path))
+    (values.join(F.broadcast(table), _key_cond(values, table, keys)).withColumn("_slot", slot)
+     .groupBy((F.col("_first") + F.col("_slot")).alias("column"),
+              F.when(F.col("v") <= F.get("_his", F.col("_slot") - 1), F.col("v")).alias("v"))
+     .agg(F.sum("c").alias("c")).write.parquet(path))
     counted = spark.read.parquet(path)
     found = {r["column"]: r for r in counted.groupBy("column").agg(
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("below"),
-        F.sum(F.when(F.col("v").isNotNull(), F.col("c"))).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()}
-    wanted, counts = {}, {}
-    for i, ranks in enumerate(brackets.values()):
-        r = found[i]
-        counts[(i,)] = r["n"], r["mn"], r["mx"]
-        wanted[(i,)] = {k - r["below"] for k in ranks if 0 <= k - r["below"] < r["n"]}
-    picked = exact_order_statistics(counted.where("v IS NOT NULL"), [], wanted, counts, buckets, window_rows)
+        F.sum("c").alias("all"), F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("c"))), F.lit(0)).alias("n"),
+        F.min("v").alias("mn"), F.max("v").alias("mx")).collect()}
+    wanted, counts, below = {}, {}, {}
+    for (*key, first, _, _), own in zip(rows, merged.values()):
+        earlier = found[first]["all"] if first in found else 0
+        for i, (_, _, ranks) in enumerate(own, first + 1):
+            below[i] = tuple(key), earlier
+            if i in found:
+                r = found[i]
+                counts[(i,)] = r["n"], r["mn"], r["mx"]
+                wanted[(i,)] = {k - earlier for k in ranks if 0 <= k - earlier < r["n"]}
+                earlier += r["all"]
     out: dict[tuple, dict[int, float]] = {}
-    for i, (key, _, _) in enumerate(brackets):
-        out.setdefault(key, {}).update({k + found[i]["below"]: v for k, v in picked[(i,)].items()})
+    for (i,), picked in exact_order_statistics(counted.where("v IS NOT NULL"), [], wanted, counts, buckets, window_rows).items():
+        key, earlier = below[i]
+        out.setdefault(key, {}).update({k + earlier: v for k, v in picked.items()})
     return out
 
 
