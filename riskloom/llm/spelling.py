@@ -10,31 +10,28 @@ A pair holds at most one word for each letter of the alphabet, so no group of wo
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm.common import as_bytes, binary_values, cut_lineage, read_corpus_table
+from riskloom.llm.common import as_bytes, binary_values, cut_lineage
 
 MIN_LETTERS = 7
 MIN_OCCURRENCES = 2
 # A form is at least this many times as frequent as its variant.
 FORM_RATIO = 10
-# One in so many different words of a document loses a letter, as a stand-in for typing errors.
-TYPO_EVERY = 31
 
 _COUNTED_WORDS = 100_000  # in a task's memory before they are passed on
 _PATHS = pa.list_(pa.int64())
 
 
-def _count(min_letters: int, typo_every: int | None):
+def _count(min_letters: int):
     letters = re.compile(f"[a-zÀ-ÿ]{{{min_letters},}}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,18 +42,8 @@ def _count(min_letters: int, typo_every: int | None):
                                                pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), binary_values(batch["text"])):
-                words = Counter(letters.findall(text.lower().decode()))  # bytes: only A-Z change
-                start = zlib.crc32(f"{'' if doc is None else doc}:".encode())
-                for word, n in words.items():
-                    if typo_every:
-                        h = zlib.crc32(word.encode(), start)
-                        if h % typo_every == 0:
-                            at = h % len(word)
-                            word = word[:at] + word[at + 1:]
-                            if len(word) < min_letters:
-                                continue
-                    counts[word] += n
+            for text in binary_values(batch["text"]):
+                counts.update(letters.findall(text.lower().decode()))  # bytes: only A-Z change
                 if len(counts) >= _COUNTED_WORDS:
                     yield found()
                     counts.clear()
@@ -65,16 +52,14 @@ def _count(min_letters: int, typo_every: int | None):
     return run
 
 
-def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_occurrences: int = MIN_OCCURRENCES,
-                typo_every: int | None = None) -> DataFrame:
-    """Words of the documents (``doc_id``, ``text``) and how often they occur, as ``word`` and ``n``.
+def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
+    """Words of the documents (``text``) and how often they occur, as ``word`` and ``n``.
 
-    A word is a whole run of the letters A-Z, a-z and U+00C0 to U+00FF, with A-Z in lower case. With
-    ``typo_every``, one in so many (document, word) pairs loses one letter, chosen by a checksum of both.
-    Null texts have no words; a null id reads as empty; repeated rows count again.
+    A word is a whole run of the letters A-Z, a-z and U+00C0 to U+00FF, with A-Z in lower case.
+    Null texts have no words; repeated rows count again.
     """
-    texts = docs.select("doc_id", as_bytes(F.col("text")).alias("text"))
-    counts = texts.mapInArrow(_count(min_letters, typo_every), "word string, n long")
+    texts = docs.select(as_bytes(F.col("text")).alias("text"))
+    counts = texts.mapInArrow(_count(min_letters), "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_occurrences)
 
 
@@ -192,8 +177,3 @@ def group_variants(words: DataFrame, form_ratio: int = FORM_RATIO) -> DataFrame:
     ends = near.select(F.col("id").alias("root_id"), F.col("word").alias("root"))
     return near.join(forms, "form_id", "left").join(roots.join(ends, "root_id"), "id", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spelling variants among the words of all documents, some of which get a typing error first."""
-    return group_variants(count_words(read_corpus_table(spark, data_dir, "documents"), typo_every=TYPO_EVERY))

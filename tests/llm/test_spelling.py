@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
 
 from riskloom.llm import spelling
-from riskloom.llm.spelling import count_words, document_spellings, group_variants, number_trie_nodes
+from riskloom.llm.spelling import count_words, group_variants, number_trie_nodes
 
 
 def one_apart(a: str, b: str) -> bool:
@@ -71,25 +70,19 @@ def test_nodes_are_shared_by_equal_prefixes_only(spark):
     assert len(set(prefixes.values())) == len(prefixes)
 
 
-def plain_counts(rows, typo_every=31) -> dict[str, int]:
-    counts = Counter()
-    for doc, text in rows:
-        for run in re.findall("[A-Za-z\u00C0-\u00FF]+", text or ""):
-            run = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
-            h = zlib.crc32(f"{'' if doc is None else doc}:{run}".encode())
-            if h % typo_every == 0:
-                run = run[:h % len(run)] + run[h % len(run) + 1:]
-            counts[run] += 1
+def plain_counts(texts) -> dict[str, int]:
+    runs = [run for text in texts for run in re.findall("[A-Za-z\u00C0-\u00FF]+", text or "")]
+    counts = Counter("".join(c.lower() if "A" <= c <= "Z" else c for c in run) for run in runs)
     return {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
 
 
-def test_word_counts_with_typing_errors(spark, monkeypatch):
+def test_word_counts(spark, monkeypatch):
     monkeypatch.setattr(spelling, "_COUNTED_WORDS", 3)
     rng = random.Random(2)
     words = ["ÉCOLES", "Écolesé", "abcdefg", "ABCDEFGH", "ab÷cdefgh", "Ÿabcdefgh", "x1abcdefghi", "naïvement", "short"]
-    rows = [(i, " ".join(rng.choices(words, k=20))) for i in range(40)] + [(None, "abcdefgh abcdefgh"), (5, None), (5, ""), (5, "abcdefgh")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert {r.word: r.n for r in count_words(docs, typo_every=31).collect()} == plain_counts(rows)
+    texts = [" ".join(rng.choices(words, k=20)) for _ in range(40)] + [None, "", "abcdefgh"]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, word int").repartition(3)
+    assert {r.word: r.n for r in count_words(docs).collect()} == plain_counts(texts)
 
 
 def test_empty_tables(spark):
@@ -98,5 +91,5 @@ def test_empty_tables(spark):
 
 
 def test_all_documents(spark, sf_small):
-    rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()]
-    assert found(document_spellings(spark, sf_small)) == plain_variants(plain_counts(rows))
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    assert found(group_variants(count_words(docs))) == plain_variants(plain_counts([r.text for r in docs.collect()]))
