@@ -119,7 +119,7 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     found = [r["header"] for r in headers.select("header").distinct().collect()]
     parsed = []
     for header in found:
-        names = next(csv.reader([header.removeprefix("﻿")]))
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
         missing = [c for c in columns if c not in names]
         if missing:
             raise ValueError(f"a file of {path} has no column {', '.join(missing)}")
