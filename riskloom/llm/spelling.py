@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm.common import as_bytes, binary_values, cut_lineage
+from riskloom.llm.common import as_bytes, cut_lineage
 
 MIN_LETTERS = 7
 MIN_OCCURRENCES = 2
@@ -42,8 +42,8 @@ def _count(min_letters: int):
                                                pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for text in binary_values(batch["text"]):
-                counts.update(letters.findall(text.lower().decode()))  # bytes: only A-Z change
+            for text in batch["text"]:  # one by one, as a list would double the batch
+                counts.update(letters.findall(text.as_py().lower().decode()))  # bytes: only A-Z change
                 if len(counts) >= _COUNTED_WORDS:
                     yield found()
                     counts.clear()
