@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom import presets
 from riskloom.functions import columns as C
 from riskloom.operators import cleaning, features
-from riskloom.plans.common import build_clean_loans, clean_loans, table
+from riskloom.plans.common import build_clean_loans, clean_loans, clean_rows_by_month, table
 from riskloom.plans.loan_sql import DEFAULT_SQL, RESOLVED_SQL
 from riskloom.sources.tables import LOANS_SCHEMA
 
@@ -209,6 +209,16 @@ def merge_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.col("loan_status").isin(*presets.OPEN_STATUSES))
 
 
+def add_loan_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the clean table and its spec up to date after a new export has joined the loans' files.
+
+    Earlier exports are cleaned again only if the new one changes which columns are kept or which
+    categories there are. One row for each month of issue tells what it holds and whether it was cleaned.
+    """
+    build_clean_loans(spark, data_dir)
+    return clean_rows_by_month(spark, data_dir)
+
+
 def preprocess_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw loans to the all-numeric training table; writes the table and its feature spec."""
     clean, _ = build_clean_loans(spark, data_dir, presets.AS_OF)

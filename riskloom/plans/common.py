@@ -37,7 +37,7 @@ def _by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known(spark: SparkSession, path: str) -> set[str]:
-    """The source files that a table covers. A partition appears only once it is whole."""
+    """The source files that a table names."""
     if not path_exists(spark, path):
         return set()
     found = spark.read.schema(f"{SOURCE_FILE} string").parquet(path)
@@ -71,13 +71,18 @@ def build_clean_loans(spark: SparkSession, data_dir: str,
 
     path = f"{store}/{hashlib.sha1(spec.to_json().encode()).hexdigest()[:16]}"
     clean = features.apply_feature_spec(raw, spec, carry=(*CARRIED, SOURCE_FILE))
-    new = files - _known(spark, path)
+    done = path + "-files"  # a file without a clean row has no partition
+    new = files - _known(spark, done)
     if new:
-        (features.apply_feature_spec(spread(raw.where(F.col(SOURCE_FILE).isin(new))), spec, carry=(*CARRIED, SOURCE_FILE))
+        rows = raw.where(F.col(SOURCE_FILE).isin(new))
+        # Many files are spread already, and dealing them out would cut each partition into many parts.
+        rows = spread(rows) if len(new) < spark.sparkContext.defaultParallelism else rows
+        (features.apply_feature_spec(rows, spec, carry=(*CARRIED, SOURCE_FILE))
          .write.partitionBy(SOURCE_FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+        spark.createDataFrame([(f,) for f in sorted(new)], f"{SOURCE_FILE} string").coalesce(1).write.mode("append").parquet(done)
     made = work_path(spark, "clean", loans_key(spark, data_dir, as_of))
-    spark.createDataFrame([(spec.to_json(), path, clean.schema.json(), sorted(files))],
-                          "spec string, path string, schema string, files array<string>").write.mode("overwrite").parquet(made)
+    spark.createDataFrame([(spec.to_json(), path, clean.schema.json(), sorted(files), sorted(new))],
+                          "spec string, path string, schema string, files array<string>, cleaned array<string>").write.mode("overwrite").parquet(made)
     return _read_clean(spark, made)
 
 
@@ -92,6 +97,19 @@ def _read_clean(spark: SparkSession, made: str, carried: bool = False) -> tuple[
     return table_, features.FeatureSpec.from_json(row["spec"])
 
 
+def clean_rows_by_month(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_OF) -> DataFrame:
+    """What the last build made of each month of issue: (issue_d, n_loans, n_clean, cleaned).
+
+    ``cleaned`` tells whether that build had to clean any file with loans of the month.
+    """
+    clean, _ = clean_loans(spark, data_dir, as_of, carried=True)
+    cleaned = spark.read.parquet(work_path(spark, "clean", loans_key(spark, data_dir, as_of))).first()["cleaned"]
+    loans = _by_file(spark, data_dir).groupBy("issue_d").agg(
+        F.count("*").alias("n_loans"), F.bool_or(F.col(SOURCE_FILE).isin(cleaned)).alias("cleaned"))
+    found = clean.groupBy("issue_d").agg(F.count("*").alias("n_clean"))
+    return loans.join(found, "issue_d", "left").select("issue_d", "n_loans", F.coalesce("n_clean", F.lit(0)).alias("n_clean"), "cleaned")
+
+
 def clean_loans(spark: SparkSession, data_dir: str, as_of: _dt.date = presets.AS_OF,
                 carried: bool = False) -> tuple[DataFrame, features.FeatureSpec]:
     """The clean table and spec, built once for the loans as they are; with ``carried``, ``issue_d`` too."""

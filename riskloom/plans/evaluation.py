@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
 from riskloom.operators import metrics as M
+from riskloom.operators import score_curves, scoring
 from riskloom.plans.common import clean_loans, table
 from riskloom.plans.scoring import classify_clean
 
@@ -115,6 +116,49 @@ FROM a JOIN m USING (month, model_version)
 """
 
 
+def best_decision_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability cut with the highest F1 of the default class, per model version, beside F1 at 0.5."""
+    return score_curves.best_cut(labelled_predictions(spark, data_dir), "default_probability", "outcome", ["model_version"])
+
+
+BEST_DECISION_CUT_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+t AS (SELECT model_version, COUNT(*) AS n, COUNT(*) FILTER (WHERE outcome = 1) AS n_pos,
+             COUNT(*) FILTER (WHERE default_probability >= 0.5) AS called_half,
+             COUNT(*) FILTER (WHERE outcome = 1 AND default_probability >= 0.5) AS found_half
+      FROM l GROUP BY model_version),
+c AS (SELECT DISTINCT model_version, default_probability AS cut,
+             COUNT(*) OVER w AS called, COUNT(*) FILTER (WHERE outcome = 1) OVER w AS found
+      FROM l WINDOW w AS (PARTITION BY model_version ORDER BY default_probability DESC)),
+b AS (SELECT *, 2.0 * found / (called + n_pos) AS f1,
+             ROW_NUMBER() OVER (PARTITION BY model_version ORDER BY 2.0 * found / (called + n_pos) DESC, cut DESC) AS place
+      FROM c JOIN t USING (model_version))
+SELECT model_version, n, n_pos, CASE WHEN n_pos > 0 THEN cut END AS cut,
+       CASE WHEN n_pos > 0 THEN found / called END AS precision, CASE WHEN n_pos > 0 THEN found / n_pos END AS recall,
+       CASE WHEN n_pos > 0 THEN f1 END AS f1,
+       CASE WHEN n_pos > 0 THEN 2.0 * found_half / (called_half + n_pos) END AS f1_at_half
+FROM b WHERE place = 1
+"""
+
+
+def calibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged probability beside the default rate that such scores of its model version had.
+
+    Models trained on balanced classes overstate risk; the tiers of both values show by how much.
+    """
+    log = table(spark, data_dir, "prediction_log").select("pred_id", "model_version", "default_probability", "outcome")
+    usable = log.where(C.nan_to_null(F.col("default_probability")).isNotNull())
+    calibrated = score_curves.calibrate(usable, usable.where(F.col("outcome").isNotNull()), "default_probability",
+                                        "outcome", ["model_version"], "calibrated_probability")
+
+    def tier(p):
+        return scoring.risk_decision(p)[2]
+
+    return calibrated.select("pred_id", "model_version", "default_probability", "calibrated_probability",
+                             tier(F.col("default_probability")),
+                             tier(C.round_half_up("calibrated_probability", 6)).alias("calibrated_tier"))
+
+
 def fixed_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference forest on all clean resolved loans: AUC, precision, recall, F1."""
     clean, _ = clean_loans(spark, data_dir)

@@ -25,11 +25,11 @@ PIECE_LINES = 2000
 # Notes of this many pieces are broadcast (some 10 MB); more are joined by a shuffle.
 BROADCAST_PIECES = 100_000
 
-_PIECES = pa.schema([("file", pa.string()), ("start", pa.int64()), ("n", pa.int64()), ("odd", pa.bool_()),
-                     ("breaks", pa.bool_()), ("quoted_breaks", pa.bool_()), ("text", pa.string())])
+_PIECES = pa.schema([("file", pa.string()), ("start", pa.int64()), ("n", pa.int64()), ("lines", pa.int64()),
+                     ("odd", pa.bool_()), ("breaks", pa.bool_()), ("quoted_breaks", pa.bool_()), ("text", pa.string())])
 
 
-def _cut(piece_lines: int):
+def _cut(piece_lines: int, note_lines: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, n = None, 0
         for batch in batches:
@@ -39,28 +39,31 @@ def _cut(piece_lines: int):
             for first, end in zip([0, *new], [*new, batch.num_rows]):
                 for at in range(first, end, piece_lines):
                     lines = batch["value"].slice(at, min(piece_lines, end - at)).to_pylist()
-                    text = "\n".join(lines) + "\n"
-                    parts = text.split('"')
                     place = batch["file"][at].as_py(), int(starts[at])
                     split, n = place, (n + 1 if place == split else 0)
-                    row = (*place, n, len(parts) % 2 == 0, any("\n" in p for p in parts[::2]),
+                    if place[1] == n == 0:
+                        lines[:note_lines] = [""] * len(lines[:note_lines])
+                    text = "\n".join(lines) + "\n"
+                    parts = text.split('"')
+                    row = (*place, n, len(lines), len(parts) % 2 == 0, any("\n" in p for p in parts[::2]),
                            any("\n" in p for p in parts[1::2]), text)
                     yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _PIECES)], schema=_PIECES)
 
     return run
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
+def _pieces(spark: SparkSession, path: str, note_lines: int = 0) -> DataFrame:
     """Pieces of the files with, for each, whether it starts and ends ``inside`` quotes.
 
-    ``origin`` is the piece where the record that is open at its start begins.
+    ``origin`` is the piece where the record that is open at its start begins, ``line`` the number of its
+    first line. The first ``note_lines`` lines of a file, which are free text, count as empty.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed package
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
     # Written, as two scans of a file may be split at different places.
     cut = fresh_work_path(spark, "csv", "pieces")
-    lines.mapInArrow(_cut(PIECE_LINES), "file string, start long, n long, odd boolean, breaks boolean, "
+    lines.mapInArrow(_cut(PIECE_LINES, note_lines), "file string, start long, n long, lines long, odd boolean, breaks boolean, "
                                         "quoted_breaks boolean, text string").write.parquet(cut)
     pieces = spark.read.parquet(cut)
 
@@ -71,6 +74,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     opens = ends_inside & (~F.col("inside") | F.col("quoted_breaks"))
     notes = notes.select("file", "start", "n", "inside", ends_inside.alias("ends_inside"),
                          F.count("n").over(before).alias("earlier"),
+                         (F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1).alias("line"),
                          F.last(F.when(opens, F.struct("start", "n")), ignorenulls=True).over(before).alias("origin"))
     found = fresh_work_path(spark, "csv", "notes")
     notes.write.parquet(found)
@@ -108,6 +112,48 @@ def _split(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, whole.unionByName(joined).select("file", text(F.col("value")).alias("value")).where("value <> ''")
 
 
+_PARTS = pa.schema([("file", pa.string()), ("begun", pa.struct([("start", pa.int64()), ("n", pa.int64())])),
+                    ("start", pa.int64()), ("n", pa.int64()), ("line", pa.int64()), ("whole", pa.bool_()), ("value", pa.string())])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each piece with their first lines; ``whole`` is false where another piece holds the rest."""
+    for batch in batches:
+        for piece in batch.to_pylist():
+            lines = piece["text"].split("\n")[:-1]
+            place = {k: piece[k] for k in ("file", "start", "n")}
+            own, earlier = {"start": piece["start"], "n": piece["n"]}, piece["inside"]
+            first, inside, found = 0, piece["inside"], []
+            for at, line in enumerate(lines, 1):
+                inside ^= line.count('"') % 2 == 1
+                if not inside or at == len(lines):
+                    found.append({**place, "begun": piece["origin"] if earlier else own, "line": piece["line"] + first,
+                                  "whole": not inside and not earlier, "value": "\n".join(lines[first:at]) + "\n" * inside})
+                    first, earlier = at, False
+            yield pa.RecordBatch.from_pylist(found, schema=_PARTS)
+
+
+def numbered_records(spark: SparkSession, path: str, note_lines: int = 0) -> DataFrame:
+    """Every record of CSV files as it stands there, headers too: (file, line, value, n_fields).
+
+    ``line`` is the number of the line on which the record starts, from 1; only line feeds end a line.
+    The first ``note_lines`` lines of each file are left out, and so are empty lines. Records may have any
+    number of fields. A file is read by many tasks, as in ``read_quoted_csv``.
+    """
+    place = "struct<start: long, n: long>"
+    parts = _pieces(spark, path, note_lines).select("file", "start", "n", "text", "inside", "origin", "line").mapInArrow(
+        _parts, f"file string, begun {place}, start long, n long, line long, whole boolean, value string")
+    crossing = parts.where("NOT whole").groupBy("file", "begun").agg(
+        F.min("line").alias("line"), F.array_sort(F.collect_list(F.struct("start", "n", "value"))).alias("parts")).select(
+        "file", "line", F.array_join("parts.value", "").alias("value"))
+    records = parts.where("whole").select("file", "line", "value").unionByName(crossing)
+    # Every other part between quotes is outside of them.
+    commas = F.transform(F.split("value", '"'), lambda part, i: F.when(
+        i % 2 == 0, F.length(part) - F.length(F.replace(part, F.lit(","), F.lit("")))).otherwise(0))
+    return records.withColumn("value", F.regexp_replace("value", r"\r\z", "")).where("value <> ''").withColumn(
+        "n_fields", F.aggregate(commas, F.lit(1), lambda total, n: total + n))
+
+
 def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of headered CSV files as text; empty fields are null.
 

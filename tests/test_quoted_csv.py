@@ -7,8 +7,10 @@ import io
 import random
 
 import pytest
+from pyspark.sql import types as T
 
 from riskloom.sources import quoted_csv
+from riskloom.sources.files import load_whole_records
 from riskloom.sources.quoted_csv import read_quoted_csv
 
 NOTES = ["", "plain", "a,b", 'he said "no"', "two\nlines", '"', '""\n""', "\n\n\n", " spaces ", "é\n" * 300, 'a"\n"b', "x" * 4000, ",\n,", "\r\nwindows"]
@@ -67,3 +69,27 @@ def test_no_last_line_break_and_empty_file(spark, tmp_path):
     (tmp_path / "none").mkdir()
     (tmp_path / "none" / "b.csv").write_text("")
     assert read_quoted_csv(spark, str(tmp_path / "none"), ["id"]).collect() == []
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_broken_records_are_set_aside(spark, tmp_path, small_splits, line_end):
+    """Every seventh record is cut off on purpose, every eleventh has a field too many."""
+    rng = random.Random(5)
+    text, line, broken, whole = f'made up by "system 5{line_end}id,note,more{line_end}', 3, [], []
+    for i in range(500):
+        fields = [str(i), rng.choice(NOTES), rng.choice(NOTES)]
+        fields = fields[:2] if i % 7 == 0 else [*fields, "x"] if i % 11 == 0 else fields
+        record = io.StringIO()
+        csv.writer(record, lineterminator=line_end).writerow(fields)
+        if len(fields) == 3:
+            whole.append((i, *fields[1:]))
+        else:
+            broken.append((line, i, len(fields), record.getvalue().removesuffix(line_end)))
+        text += record.getvalue()
+        line += record.getvalue().count("\n")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "export.csv").write_bytes(text.encode())
+    schema = T.StructType.fromDDL("id long, note string, more string")
+    found = load_whole_records(spark, str(tmp_path / "in"), schema, str(tmp_path / "loaded"), str(tmp_path / "broken"), 1, ())
+    assert sorted((r.line, r.fields.id, r.n_fields, r.value) for r in found.collect()) == [(a, str(b), c, d) for a, b, c, d in broken]
+    assert rows_of(spark.read.parquet(str(tmp_path / "loaded"))) == sorted((i or "", *r) for i, *r in whole)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +124,26 @@ def test_backtest_counts_a_category_without_a_clean_column(spark):
     dummies = scoring.exact_dummies({**other, "grade": F.col("grade"), "term": F.lit("60")})
     got = df.select(*dummies).collect()
     assert (got[0]["grade_b"], got[0]["term_60"], got[1]["grade_b"]) == (1, 1, 0)
+
+
+def test_prediction_shift_is_split_over_features(spark, sf_small, model):
+    found = serving.explain_prediction_shift(spark, sf_small).collect()
+    assert [r["rank"] for r in found] == list(range(1, 52)) and {r["feature"] for r in found} == set(serving.FEATURES)
+    frame = scoring.serving_frame(table(spark, sf_small, "score_requests"), keep=["submitted_at"]).where("error IS NULL")
+    scored = frame.select(F.month("submitted_at").alias("month"), saved_trees.probability(frame, model).alias("p"))
+    means = {r["month"]: r["p"] for r in scored.groupBy("month").agg(F.avg("p").alias("p")).collect()}
+    assert found[0]["prediction_shift"] == pytest.approx(means[3] - means[1], abs=1e-8)
+    assert sum(r["shift"] for r in found) == pytest.approx(means[3] - means[1], abs=1e-6)
+    tested = {n["feature"] for t in model for n in t["nodes"]}
+    assert all(r["base_mean"] == r["current_mean"] == r["shift"] == 0 for r in found if r["feature"] not in tested)
+
+    turned = serving.explain_prediction_shift(spark, sf_small, base=serving.CURRENT_MONTH, current=serving.BASE_MONTH)
+    for r, t in zip(found, turned.collect()):
+        assert (r["feature"], r["base_mean"], r["shift"]) == (t["feature"], t["current_mean"], -t["shift"])
+
+
+def test_prediction_shift_from_an_empty_period(spark, sf_small):
+    never = (dt.datetime(1999, 1, 1), dt.datetime(1999, 2, 1))
+    found = serving.explain_prediction_shift(spark, sf_small, base=never).collect()
+    assert [r["feature"] for r in found] == sorted(serving.FEATURES)
+    assert all(r["base_mean"] is r["shift"] is r["prediction_shift"] is None and r["current_mean"] is not None for r in found)
