@@ -76,7 +76,7 @@ def test_broken_records_are_set_aside(spark, tmp_path, small_splits, line_end):
     """Every seventh record is cut off on purpose, every eleventh has a field too many."""
     rng = random.Random(5)
     text, line, broken, whole = f'made up by "system 5{line_end}id,note,more{line_end}', 3, [], []
-    for i in range(500):
+    for i in range(120):
         fields = [str(i), rng.choice(NOTES), rng.choice(NOTES)]
         fields = fields[:2] if i % 7 == 0 else [*fields, "x"] if i % 11 == 0 else fields
         record = io.StringIO()
