@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.operators import explain
+from riskloom.operators.explain import probabilities
 
 # Nodes of the models that are scored together; about 100 MB as Python objects.
 NODES_PER_GROUP = 500_000
@@ -64,25 +65,10 @@ def node_arrays(rows: Sequence[Row], features: Sequence[str]) -> list[tuple[np.n
     return trees
 
 
-def probabilities(x: np.ndarray, trees: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Mean leaf value of each row of ``x`` (rows x features)."""
-    total = np.zeros(len(x))
-    rows = np.arange(len(x))
-    for feature, threshold, left, right, value in trees:
-        at = np.zeros(len(x), dtype=np.int64)
-        moving = rows if feature[0] >= 0 else rows[:0]
-        while len(moving):
-            node = at[moving]
-            goes_left = x[moving, feature[node]] <= threshold[node]
-            at[moving] = np.where(goes_left, left[node], right[node])
-            moving = moving[feature[at[moving]] >= 0]
-        total += value[at]
-    return total / len(trees)
-
-
 def _ship_by_value() -> None:
-    """Serialise this module's functions by value, so executors need no installed package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """Serialise the functions used in tasks by value, so executors need no installed package."""
+    for module in (sys.modules[__name__], explain):
+        cloudpickle.register_pickle_by_value(module)
 
 
 def probability(df: DataFrame, rows: Sequence[Row]) -> Column:
