@@ -10,10 +10,12 @@ are left out, and where a page marks its article, only that part counts.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Callable, Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +44,6 @@ _MAIN = {"article", "main"}
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "tbody": {"thead", "tbody"}, "tfoot": {"tbody"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "main", "body"}
-# Larger child lists are paired in order, without searching for the best pairing.
-_SEARCHED_PAIRS = 40_000
 # Text is template if it is the same on so many differing pages, and on this share of them.
 MIN_PAGES = 3
 SAME_SHARE = 0.9
@@ -180,22 +180,53 @@ def _shape(root: Node) -> None:
         node.shape = hash((node.tag, *(p.shape for p in node.parts)))
 
 
-def _weight(a: Node, b: Node, depth: int) -> int:
-    """How many nodes the best matching of two trees pairs; below ``depth`` levels, tags decide."""
+def _codes(nodes: list[Node]) -> tuple[list[Node], np.ndarray]:
+    """One node of each shape, and for each node the place of its shape among them."""
+    places = {n.shape: i for i, n in reversed(list(enumerate(nodes)))}
+    numbers = {shape: i for i, shape in enumerate(places)}
+    return [nodes[i] for i in places.values()], np.array([numbers[n.shape] for n in nodes])
+
+
+def _gains(a: list[Node], b: list[Node], depth: int, known: dict) -> Callable[[int], np.ndarray]:
+    """What pairing a node of ``a``, given by its place, with each node of ``b`` is worth; equal shapes are weighed once."""
+    (kinds, own), (others, columns) = _codes(a), _codes(b)
+    table = np.array([[_weight(x, y, depth, known) for y in others] for x in kinds])
+    return lambda i: table[own[i]][columns]
+
+
+def _next_row(row: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Best weights with one more node of the first list; entry j is for the first j nodes of the second."""
+    new = row.copy()
+    np.maximum(row[1:], row[:-1] + gains, out=new[1:])
+    return np.maximum.accumulate(new, out=new)
+
+
+def _weight(a: Node, b: Node, depth: int, known: dict) -> int:
+    """How many nodes the best matching of two trees pairs; below ``depth`` levels, tags decide.
+
+    ``known`` keeps the weights of pairs of shapes.
+    """
     if a.tag != b.tag:
         return 0
-    if not depth or not a.parts or not b.parts or len(a.parts) * len(b.parts) > _SEARCHED_PAIRS:
+    if not depth or not a.parts or not b.parts:
         return 1
-    row = [0] * (len(b.parts) + 1)
-    for x in a.parts:
-        above, row = row, [0]
-        for j, y in enumerate(b.parts):
-            row.append(max(row[-1], above[j + 1], above[j] + _weight(x, y, depth - 1)))
-    return 1 + row[-1]
+    key = a.shape, b.shape, depth
+    if key not in known:
+        if len(a.parts) == 1 or len(b.parts) == 1:
+            known[key] = 1 + max(_weight(x, y, depth - 1, known) for x in a.parts for y in b.parts)
+        else:
+            gains, row = _gains(a.parts, b.parts, depth - 1, known), np.zeros(len(b.parts) + 1, int)
+            for i in range(len(a.parts)):
+                row = _next_row(row, gains(i))
+            known[key] = 1 + int(row[-1])
+    return known[key]
 
 
-def _pair(a: list[Node], b: list[Node]) -> Iterator[tuple[Node, Node]]:
-    """Pairs of two child lists in the matching of highest weight."""
+def _pair(a: list[Node], b: list[Node], known: dict) -> Iterator[tuple[Node, Node]]:
+    """Pairs of two child lists in the matching of highest weight, however long they are.
+
+    Only some rows of best weights are kept; those between them are worked out again on the way back.
+    """
     low, ends = 0, (len(a), len(b))
     while low < min(ends) and a[low].shape == b[low].shape:
         low += 1
@@ -209,23 +240,27 @@ def _pair(a: list[Node], b: list[Node]) -> Iterator[tuple[Node, Node]]:
     if tags == [y.tag for y in b] and len(set(tags)) == len(tags):
         yield from zip(a, b)  # no other pairing could pair more
         return
-    if len(a) * len(b) > _SEARCHED_PAIRS:
-        yield from ((x, y) for x, y in zip(a, b) if x.tag == y.tag)
+    if not a or not b:
         return
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    gain = [[_weight(x, y, 3) for y in b] for x in a]
+    gains, row, kept, step = _gains(a, b, 3, known), np.zeros(len(b) + 1, int), [], math.isqrt(len(a)) + 1
     for i in range(len(a)):
-        for j in range(len(b)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i][j])
+        if i % step == 0:
+            kept.append(row)
+        row = _next_row(row, gains(i))
     i, j = len(a), len(b)
     while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            yield a[i], b[j]
+        best = [kept.pop()]
+        first = len(kept) * step
+        for k in range(first, i):
+            best.append(_next_row(best[-1], gains(k)))
+        while i > first and j:
+            if best[i - first][j] == best[i - first - 1][j]:
+                i -= 1
+            elif best[i - first][j] == best[i - first][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                yield a[i], b[j]
 
 
 def _references() -> Callable[[str], tuple[Node, dict[int, int], bytes]]:
@@ -248,13 +283,13 @@ def _references() -> Callable[[str], tuple[Node, dict[int, int], bytes]]:
 
 def aligned_texts(page: Node, reference: Node) -> list[tuple[Node, Node]]:
     """Texts of two pages that simple tree matching pairs."""
-    found, todo = [], [(page, reference)]
+    found, todo, known = [], [(page, reference)], {}
     while todo:
         a, b = todo.pop()
         if a.tag == "#":
             found.append((a, b))
         else:
-            todo += _pair(a.parts, b.parts)
+            todo += _pair(a.parts, b.parts, known)
     return found
 
 

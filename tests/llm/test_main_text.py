@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from html import unescape
 
-from riskloom.llm.main_text import extract_main_text, main_text, page_texts, parse
+from riskloom.llm.main_text import aligned_texts, extract_main_text, main_text, page_texts, parse
 
 
 def page(i, body):
@@ -58,6 +58,16 @@ def test_template_that_is_most_of_each_page(spark):
     assert all(expected[0] in found[20 + i] for i in range(8))
 
 
+def test_long_lists_are_paired_like_short_ones():
+    """A page with some more blocks at its start and middle, of a made-up site."""
+    for n in (6, 60, 600):
+        rows = [f"<div><p>{i}</p>{'<ul><li>x</ul>' * (i % 3)}</div>" for i in range(n)]
+        more = ["<div><h2>new</h2></div>"] * 3
+        page_, reference = parse("".join(["<h1>a</h1>", *more, *rows[:n // 2], *more, *rows[n // 2:], "<h2>b</h2>"])), parse("".join(["<h3>c</h3>", *rows, "<h4>d</h4>"]))
+        pairs = [(a.text, b.text) for a, b in aligned_texts(page_, reference)]
+        assert len(pairs) == n + sum(i % 3 for i in range(n)) and all(a == b for a, b in pairs)
+
+
 def test_odd_rows(spark):
     long = "word " * 200_000
     rows = [(1, None, None), (2, "", ""), (3, "http://a/", "no tags"), (3, "http://a/", "no tags"), (None, "http://a/", "<p>x"),
