@@ -52,7 +52,17 @@ def _cut(piece_lines: int, note_lines: int):
     return run
 
 
-def _pieces(spark: SparkSession, path: str, note_lines: int = 0) -> DataFrame:
+def _joined_parts(lines: DataFrame, path: str) -> DataFrame:
+    """Lines of the files in a folder, placed as if the files, in the order of their names, were one."""
+    parts = lines.sparkSession.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"), "length")
+    # One short row for each file.
+    earlier = F.sum("length").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    placed = parts.select("file", F.coalesce(earlier, F.lit(0)).alias("before"))
+    return lines.join(F.broadcast(placed), "file").select(
+        "value", F.lit(path).alias("file"), (F.col("before") + F.col("start")).alias("start"))
+
+
+def _pieces(spark: SparkSession, path: str, note_lines: int = 0, in_parts: bool = False) -> DataFrame:
     """Pieces of the files with, for each, whether it starts and ends ``inside`` quotes.
 
     ``origin`` is the piece where the record that is open at its start begins, ``line`` the number of its
@@ -61,6 +71,8 @@ def _pieces(spark: SparkSession, path: str, note_lines: int = 0) -> DataFrame:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed package
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    if in_parts:
+        lines = _joined_parts(lines, path)
     # Written, as two scans of a file may be split at different places.
     cut = fresh_work_path(spark, "csv", "pieces")
     lines.mapInArrow(_cut(PIECE_LINES, note_lines), "file string, start long, n long, lines long, odd boolean, breaks boolean, "
@@ -133,15 +145,19 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(found, schema=_PARTS)
 
 
-def numbered_records(spark: SparkSession, path: str, note_lines: int = 0) -> DataFrame:
+def numbered_records(spark: SparkSession, path: str, note_lines: int = 0, in_parts: bool = False) -> DataFrame:
     """Every record of CSV files as it stands there, headers too: (file, line, value, n_fields).
 
     ``line`` is the number of the line on which the record starts, from 1; only line feeds end a line.
     The first ``note_lines`` lines of each file are left out, and so are empty lines. Records may have any
     number of fields. A file is read by many tasks, as in ``read_quoted_csv``.
+
+    With ``in_parts``, ``path`` is a folder with one large file in parts: put together in the order of their
+    names they give the file, and each ends with a line break. Records may cross from part to part, lines
+    are counted through all of them, and ``file`` is the folder.
     """
     place = "struct<start: long, n: long>"
-    parts = _pieces(spark, path, note_lines).select("file", "start", "n", "text", "inside", "origin", "line").mapInArrow(
+    parts = _pieces(spark, path, note_lines, in_parts).select("file", "start", "n", "text", "inside", "origin", "line").mapInArrow(
         _parts, f"file string, begun {place}, start long, n long, line long, whole boolean, value string")
     crossing = parts.where("NOT whole").groupBy("file", "begun").agg(
         F.min("line").alias("line"), F.array_sort(F.collect_list(F.struct("start", "n", "value"))).alias("parts")).select(

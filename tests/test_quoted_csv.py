@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from riskloom.sources import quoted_csv
 from riskloom.sources.files import load_whole_records
-from riskloom.sources.quoted_csv import read_quoted_csv
+from riskloom.sources.quoted_csv import numbered_records, read_quoted_csv
 
 NOTES = ["", "plain", "a,b", 'he said "no"', "two\nlines", '"', '""\n""', "\n\n\n", " spaces ", "é\n" * 300, 'a"\n"b', "x" * 4000, ",\n,", "\r\nwindows"]
 
@@ -71,6 +71,21 @@ def test_no_last_line_break_and_empty_file(spark, tmp_path):
     assert read_quoted_csv(spark, str(tmp_path / "none"), ["id"]).collect() == []
 
 
+def test_a_file_in_parts_is_read_like_the_whole(spark, tmp_path, small_splits):
+    rng = random.Random(6)
+    rows = [(str(i), rng.choice(NOTES), rng.choice(NOTES)) for i in range(300)]
+    (tmp_path / "whole").mkdir()
+    (tmp_path / "parts").mkdir()
+    write(tmp_path / "whole" / "export.csv", rows, ["id", "note", "more"])
+    lines = (tmp_path / "whole" / "export.csv").read_bytes().split(b"\n")[:-1]
+    for i in range(9):  # also between the lines of one record
+        part = lines[len(lines) * i // 9:len(lines) * (i + 1) // 9]
+        (tmp_path / "parts" / f"part-{i}.csv").write_bytes(b"".join(x + b"\n" for x in part))
+    whole, parts = (sorted((r.line, r.value, r.n_fields) for r in numbered_records(
+        spark, str(tmp_path / name), 1, in_parts=name == "parts").collect()) for name in ("whole", "parts"))
+    assert parts == whole and len(whole) == 300
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_broken_records_are_set_aside(spark, tmp_path, small_splits, line_end):
     """Every seventh record is cut off on purpose, every eleventh has a field too many."""
