@@ -90,3 +90,11 @@ def test_vocabulary_has_no_upper_bound(spark):
     df = spark.range(3000).select(F.format_string("p%05d", "id").alias("purpose"))
     last = features.vocabulary_table(df).orderBy(F.desc("rank")).first()
     assert (last["value"], last["rank"], last["dummy"]) == ("p02999", 3000, "purpose_p02999")
+
+
+def test_texts_are_parsed_once(spark, sf_small):
+    raw = P.table(spark, sf_small, "loans")
+    clean = features.apply_feature_spec(raw, features.fit_feature_spec(raw))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("RLIKE" in line for line in plan)
+    assert not any("RLIKE" in line for line in plan if "Filter" in line)
