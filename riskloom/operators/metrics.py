@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import presets
+from riskloom.session import fresh_work_path
 
 # Target number of distinct scores per (group, bucket) window partition.
 SCORES_PER_BUCKET = 200_000
@@ -35,11 +36,15 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (),
             scores_per_bucket: int = SCORES_PER_BUCKET, weight: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: (by..., n, n_pos, auc); auc is null when a class is empty.
 
-    ``weight`` names a column that says how many equal rows each row stands for.
+    ``weight`` names a column that says how many equal rows each row stands for. The counts of equal scores are
+    written, as they are read several times and the scores may be costly.
     """
     by = list(by)
     counts = (df.groupBy(*by, F.col(score).alias("_s"))
               .agg(_rows(F.col(label) == 1, weight).alias("_pos"), _rows(F.col(label) == 0, weight).alias("_neg")))
+    path = fresh_work_path(df.sparkSession, "auc")
+    counts.write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
     n_distinct = counts.count()
     buckets = max(1, math.ceil(n_distinct / scores_per_bucket))
     if buckets > 1:

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import metrics as M
 from riskloom.plans import evaluation as P
@@ -78,3 +79,10 @@ def test_fixed_model_evaluation(spark, sf_small):
     assert r["n_rows"] == len(scored)
     assert r["auc"] == pytest.approx(brute_auc([x["default_probability"] for x in scored],
                                                 [x["is_default"] for x in scored]))
+
+
+def test_scores_are_computed_once(spark):
+    scored = spark.range(10).select((F.col("id") / 10).alias("p"), (F.col("id") > 4).cast("int").alias("y"))
+    auc = M.roc_auc(scored, "p", "y")
+    assert auc.first()["auc"] == 1.0
+    assert "Range (" not in auc._jdf.queryExecution().optimizedPlan().toString()
