@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom import presets
-from riskloom.operators import saved_trees, scoring
+from riskloom.operators import explain, saved_trees, scoring
+from riskloom.operators import metrics as M
 from riskloom.operators.features import dummy_name
 from riskloom.plans import serving
 from riskloom.plans.common import clean_loans, table
@@ -57,6 +60,57 @@ def test_groups_hold_whole_models(spark, sf_small):
     assert sum(len(t) for g in groups for t in g.values()) == trees.count()
 
 
+def test_many_models_score_as_one_by_one():
+    rng = np.random.default_rng(1)
+
+    def grown(depth: int) -> tuple[np.ndarray, ...]:
+        """A tree whose right branches end at once at every third node."""
+        nodes = []
+
+        def add(levels: int) -> int:
+            at = len(nodes)
+            nodes.append([-1, 0.0, 0, 0, rng.random()])
+            if levels:
+                nodes[at][:2] = int(rng.integers(3)), float(rng.integers(4))
+                nodes[at][2] = add(levels - 1)
+                nodes[at][3] = add(0 if at % 3 == 0 else levels - 1)
+            return at
+
+        add(depth)
+        return tuple(np.array(c) for c in zip(*nodes))
+
+    x = rng.integers(0, 5, (1003, 3)).astype(float)
+    x[::7, 1] = np.nan
+    group = {"leaf": [grown(0)], "mixed": [grown(d) for d in (0, 1, 4, 8)], "deep": [grown(3), grown(10)]}
+    for run, p in saved_trees.many_probabilities(x, group):
+        assert (p == explain.probabilities(x, group[run])).all()
+
+
+def test_scores_are_ranked_in_parts(spark, sf_small):
+    trees = table(spark, sf_small, "model_trees")
+    group = next(saved_trees.model_groups(trees, max_nodes=2000))
+    clean, _ = clean_loans(spark, sf_small)
+    # Copies give equal probabilities.
+    loans = clean.union(clean.limit(100)).select("is_default", *[
+        F.col(f) if f in clean.columns else F.lit(0).alias(f) for f in presets.SERVING_FEATURES]).coalesce(2).cache()
+    n = loans.count()
+    edges = saved_trees.part_edges(loans, group, presets.SERVING_FEATURES, n, rows_per_part=100)
+    counts = saved_trees.score_counts(loans, group, presets.SERVING_FEATURES, "is_default", edges)
+    # Lists of scores leave the tasks, not a row for each.
+    assert counts.count() <= len(group) * 2 * 2 * math.ceil(n / 100) < len(group) * n / 10
+    ranked = M.rank_parts(counts, "is_default", ["run_id"], 3).cache()
+    assert ranked.select("part").distinct().count() > 1
+    found = {r["run_id"]: r for r in M.roc_auc_of_parts(ranked, "is_default", ["run_id"]).collect()}
+    high = {r["run_id"]: r["n"] for r in ranked.where("prediction = 1").groupBy("run_id").agg(F.sum("n").alias("n")).collect()}
+    assert set(found) == set(group)
+    for run, rows in group.items():
+        scored = loans.select("is_default", saved_trees.probability(loans, rows).alias("p"))
+        expected = M.roc_auc(scored, "p", "is_default").first()
+        assert (found[run]["n"], found[run]["n_pos"]) == (n, expected["n_pos"])
+        assert found[run]["auc"] == pytest.approx(expected["auc"], abs=1e-12)
+        assert high[run] == scored.where("p >= 0.5").count()
+
+
 def test_requests_are_scored_with_the_promoted_model(spark, sf_small, model):
     frame = scoring.serving_frame(table(spark, sf_small, "score_requests"), keep=serving.KEEP)
     expected = sorted((r["request_id"], mean_leaf(model, r)) for r in frame.where("error is null").collect())
